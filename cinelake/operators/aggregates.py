@@ -55,5 +55,9 @@ def least_squares(x: Column, y: Column) -> tuple[Column, Column, Column]:
 
 
 def round_half_up(c: Column, scale: int = 2) -> Column:
-    """Round half away from zero through an exact decimal, then back to double."""
-    return F.round(c.cast("decimal(38,10)"), scale).cast("double")
+    """Round a decimal half away from zero, returning a double.
+
+    Pass a decimal (for example a mean computed over decimal values) so that
+    the rounding sees the exact value rather than its binary approximation.
+    """
+    return F.round(c, scale).cast("double")
