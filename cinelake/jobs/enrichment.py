@@ -108,11 +108,6 @@ def _latest_version(spark: SparkSession, versions_root: str) -> int | None:
     return max(numbers) if numbers else None
 
 
-def films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current per-film table, as a lazy plan over the trusted records."""
-    return eplan.latest_per_film(eplan.film_snapshots(trusted_api(spark, tables_dir)))
-
-
 def api_latest_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the trusted snapshots into the current per-film table and read it back."""
     snapshots = eplan.film_snapshots(trusted_api(spark, tables_dir))

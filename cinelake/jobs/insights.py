@@ -4,21 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.jobs.enrichment import films
-from cinelake.jobs.movies import combined_api_only, trusted_movies, movies_raw
 from cinelake.jobs.catalog import _clean as clean_titles
+from cinelake.jobs.movies import _written, movies_raw, trusted_api, trusted_movies
+from cinelake.plans import enrichment as eplan
+from cinelake.plans import movies as mplan
 from cinelake.plans import catalog as cplan
 from cinelake.plans import credits as crplan
 from cinelake.plans import insights as iplan
 from cinelake.plans import star as splan
+from cinelake.sources.workspace import run_folder
 
 
-def _countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splan.dim_pais(combined_api_only(spark, tables_dir))
+def _api_zone(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Trusted API records written once per run, for jobs that read them twice or more."""
+    return _written(spark, trusted_api(spark, tables_dir), f"{run_folder(spark, job)}/trusted/api")
 
 
-def _director_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splan.director_credits(combined_api_only(spark, tables_dir))
+def films(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
+    """The current per-film table over the trusted records."""
+    return eplan.latest_per_film(eplan.film_snapshots(api if api is not None else trusted_api(spark, tables_dir)))
+
+
+def combined_api_only(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
+    return mplan.api_rows(api if api is not None else trusted_api(spark, tables_dir))
+
+
+def _countries(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
+    return splan.dim_pais(combined_api_only(spark, tables_dir, api))
+
+
+def _director_credits(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
+    return splan.director_credits(combined_api_only(spark, tables_dir, api))
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +42,8 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iplan.rating_by_country(films(spark, tables_dir), _countries(spark, tables_dir))
+    api = _api_zone(spark, tables_dir, "rating_by_country")
+    return iplan.rating_by_country(films(spark, tables_dir, api), _countries(spark, tables_dir, api))
 
 
 def films_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +75,8 @@ def director_gender_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popularity_by_director_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iplan.popularity_by_director_gender(_director_credits(spark, tables_dir), films(spark, tables_dir))
+    api = _api_zone(spark, tables_dir, "popularity_by_director_gender")
+    return iplan.popularity_by_director_gender(_director_credits(spark, tables_dir, api), films(spark, tables_dir, api))
 
 
 def top_films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +88,9 @@ def top_films_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def director_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    api_side = combined_api_only(spark, tables_dir)
-    return iplan.director_scorecard(splan.fact_movie_rating(api_side), splan.dim_diretor(api_side), films(spark, tables_dir))
+    api = _api_zone(spark, tables_dir, "director_scorecard")
+    api_side = combined_api_only(spark, tables_dir, api)
+    return iplan.director_scorecard(splan.fact_movie_rating(api_side), splan.dim_diretor(api_side), films(spark, tables_dir, api))
 
 
 def approx_films_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

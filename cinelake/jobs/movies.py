@@ -151,35 +151,44 @@ def dim_movie_imdb_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splan.dim_movie_imdb_key(combined_api_only(spark, tables_dir), mplan.csv_rows(trusted_movies(spark, tables_dir)))
 
 
-def _star_lazy(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    comb = combined(spark, tables_dir)
-    api_side = combined_api_only(spark, tables_dir)
+def combined_zone(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Write the combined table once under ``root`` and return a reader of it.
+
+    Every star table and view reads the combined rows; building them from
+    one written copy computes the two deduplications once instead of once
+    per table, and cuts the lineage for recovery.
+    """
+    return _written(spark, combined(spark, tables_dir), f"{root}/combined")
+
+
+def _star_from(comb: DataFrame) -> dict[str, DataFrame]:
     return {
         "dim_movie": splan.dim_movie(comb),
-        "dim_pais": splan.dim_pais(api_side),
-        "dim_diretor": splan.dim_diretor(api_side),
+        "dim_pais": splan.dim_pais(comb),
+        "dim_diretor": splan.dim_diretor(comb),
         "dim_data": splan.dim_data(comb),
-        "fact_movie_rating": splan.fact_movie_rating(api_side),
+        "fact_movie_rating": splan.fact_movie_rating(comb),
     }
 
 
-def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splan.rating_base(_star_lazy(spark, tables_dir))
+def _base(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    comb = combined_zone(spark, tables_dir, run_folder(spark, job))
+    return splan.rating_base(_star_from(comb))
 
 
 def rating_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base rating view, defined by name."""
-    return create_view(_base(spark, tables_dir), "rating_base")
+    return create_view(_base(spark, tables_dir, "rating_base"), "rating_base")
 
 
 def yearly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-year ratings over the base view (join-inflated), defined by name."""
-    return create_view(splan.yearly_ratings(_base(spark, tables_dir)), "yearly_ratings")
+    return create_view(splan.yearly_ratings(_base(spark, tables_dir, "yearly_ratings")), "yearly_ratings")
 
 
 def yearly_ratings_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-year ratings with each film version counted once."""
-    return splan.yearly_ratings_by_movie(_base(spark, tables_dir))
+    return splan.yearly_ratings_by_movie(_base(spark, tables_dir, "yearly_ratings_by_movie"))
 
 
 def director_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,12 +208,12 @@ def movie_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film and release-year pairs from the base view, defined by name."""
-    return create_view(splan.movie_release_years(_base(spark, tables_dir)), "movie_release_years")
+    return create_view(splan.movie_release_years(_base(spark, tables_dir, "movie_release_years")), "movie_release_years")
 
 
 def preview_rating_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten base rows in a fixed order."""
-    return splan.preview_rating_base(_base(spark, tables_dir))
+    return splan.preview_rating_base(_base(spark, tables_dir, "preview_rating_base"))
 
 
 def refresh_movies(spark: SparkSession, movies_raw_df: DataFrame, api_raw_df: DataFrame, root: str) -> DataFrame:
@@ -243,10 +252,11 @@ def refresh_movies(spark: SparkSession, movies_raw_df: DataFrame, api_raw_df: Da
     tables["movie_budgets"] = create_view(splan.movie_budgets(comb), "movie_budgets")
     tables["movie_release_years"] = create_view(splan.movie_release_years(base), "movie_release_years")
 
-    sizes = _sizes(spark, tables, "dataset")
-    for row in sizes.collect():
+    # One row per dataset: a fixed, small report.
+    sizes = _sizes(spark, tables, "dataset").collect()
+    for row in sizes:
         log.info("%s: %d rows", row["dataset"], row["rows"])
-    return spark.createDataFrame([(r["dataset"], r["rows"]) for r in sizes.collect()], "dataset string, rows bigint")
+    return spark.createDataFrame([(r["dataset"], r["rows"]) for r in sizes], "dataset string, rows bigint")
 
 
 def movies_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

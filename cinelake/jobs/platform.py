@@ -66,3 +66,27 @@ def register_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+
+AUDIT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS columns FROM {t}"
+    for t in INPUT_TABLES
+)
+
+LAND_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source, DATE '{LAND_RUN_DATE}' AS dt, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in LAND_SOURCES
+    if t in INPUT_TABLES
+)
+
+REGISTER_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    + ("CAST(count(DISTINCT dt) AS INTEGER)" if t == "api_raw" else "0")
+    + f" AS partitions FROM {t}"
+    for t in INPUT_TABLES
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text import is_decimal_number, is_whole_number
 from cinelake.operators.cleaning import SENTINEL_MISSING, q
+from cinelake.plans.movies import CLEAN_MOVIES_TRUSTED_SQL
 
 NUMERIC_TEXT_COLUMNS = {
     "anoLancamento": "whole",
@@ -92,3 +93,46 @@ def genre_yearly_ratings(trusted: DataFrame) -> DataFrame:
     return distinct.groupBy("genre", "anoLancamento").agg(
         F.count_distinct("id").alias("films"), F.avg("notaMedia").alias("mean_rating")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over a view named movies_raw.
+# ---------------------------------------------------------------------------
+
+_MISSING = "({c} IS NULL OR {c} = '\\N')"
+_VALID = {
+    "whole": r"regexp_matches({c}, '^\s*[+-]?[0-9]+\s*$')",
+    "decimal": r"regexp_matches({c}, '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$')",
+}
+
+MOVIES_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_MISSING.format(c=c)}) AS BIGINT) AS missing, "
+    f"CAST(count(*) FILTER (WHERE NOT {_MISSING.format(c=c)} AND NOT {_VALID[k].format(c=c)}) AS BIGINT) AS invalid "
+    f"FROM movies_raw"
+    for c, k in NUMERIC_TEXT_COLUMNS.items()
+)
+
+_WITH_TRUSTED = f"WITH t AS ({CLEAN_MOVIES_TRUSTED_SQL})"
+
+ARTIST_FILM_COUNTS_SQL = f"""{_WITH_TRUSTED}
+SELECT nomeArtista, CAST(count(DISTINCT id) AS BIGINT) AS films, CAST(count(*) AS BIGINT) AS credits
+FROM t WHERE nomeArtista IS NOT NULL GROUP BY nomeArtista ORDER BY films DESC, credits DESC, nomeArtista
+"""
+
+ARTIST_PROFESSION_BRIDGE_SQL = f"""{_WITH_TRUSTED}
+SELECT DISTINCT nomeArtista, unnest(profissao) AS profession FROM t WHERE nomeArtista IS NOT NULL AND profissao IS NOT NULL
+"""
+
+KNOWN_FOR_BRIDGE_SQL = f"""{_WITH_TRUSTED},
+p AS (SELECT DISTINCT nomeArtista, unnest(titulosMaisConhecidos) AS title_id FROM t
+      WHERE nomeArtista IS NOT NULL AND titulosMaisConhecidos IS NOT NULL),
+f AS (SELECT DISTINCT id FROM t WHERE id IS NOT NULL)
+SELECT p.nomeArtista, p.title_id, f.id IS NOT NULL AS title_known FROM p LEFT JOIN f ON p.title_id = f.id
+"""
+
+GENRE_YEARLY_RATINGS_SQL = f"""{_WITH_TRUSTED},
+g AS (SELECT trim(unnest(genero)) AS genre, anoLancamento, id, notaMedia FROM t WHERE anoLancamento IS NOT NULL),
+d AS (SELECT DISTINCT genre, anoLancamento, id, notaMedia FROM g WHERE genre <> '')
+SELECT genre, anoLancamento, CAST(count(DISTINCT id) AS BIGINT) AS films, avg(notaMedia) AS mean_rating
+FROM d GROUP BY genre, anoLancamento
+"""

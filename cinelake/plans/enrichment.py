@@ -14,7 +14,7 @@ from cinelake.functions.labels import first_element
 from cinelake.functions.text import text_to_double
 from cinelake.operators.cleaning import q
 from cinelake.operators.relational import dedupe_by_key
-from cinelake.plans.movies import usable_api_records
+from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL, sql_decimal, usable_api_records
 from cinelake.sources import schemas
 
 ENDPOINTS = ["details", "credits", "keywords"]
@@ -195,3 +195,79 @@ def api_error_summary(api_raw: DataFrame) -> DataFrame:
     ).select("e.endpoint", "e.erro")
     failed = errors.where(F.col("erro").isNotNull() & (F.col("erro") != ""))
     return failed.groupBy("endpoint", "erro").agg(F.count(F.lit(1)).alias("records"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+
+
+CANDIDATES_SQL = f"""
+SELECT DISTINCT id FROM movies_raw
+WHERE contains(lower(genero), 'romance')
+  AND ({sql_decimal('anoLancamento')}) BETWEEN 2000 AND 2020
+  AND ({sql_decimal('numeroVotos')}) > 100
+  AND ({sql_decimal('notaMedia')}) >= 6
+  AND id IS NOT NULL
+"""
+
+RESOLVE_IMDB_IDS_SQL = f"""
+WITH c AS ({CANDIDATES_SQL})
+SELECT c.id,
+       CASE WHEN l.http_status = 200 AND l.movie_results[1].id IS NOT NULL AND l.movie_results[1].id <> 0
+            THEN l.movie_results[1].id END AS tmdb_id
+FROM c LEFT JOIN id_lookup l ON c.id = l.imdb_id
+"""
+
+_ERRO = "CASE WHEN r.tmdb_id IS NULL THEN {unresolved} WHEN {a}.st = 200 THEN NULL ELSE coalesce(CAST({a}.st AS VARCHAR), '404') END"
+
+ENRICH_CANDIDATES_SQL = f"""
+WITH r AS ({RESOLVE_IMDB_IDS_SQL}),
+     resp AS (SELECT tmdb_id, endpoint, any_value(http_status) AS st, any_value(body) AS body FROM responses GROUP BY 1, 2)
+SELECT r.id, r.tmdb_id,
+       {_ERRO.format(unresolved="'TMDB_ID_not_found'", a='d')} AS details_erro,
+       {_ERRO.format(unresolved='NULL', a='c')} AS credits_erro,
+       {_ERRO.format(unresolved='NULL', a='k')} AS keywords_erro,
+       CASE WHEN r.tmdb_id IS NOT NULL AND d.st = 200 THEN CAST(json_extract(d.body, '$.id') AS BIGINT) END AS details_id,
+       CASE WHEN r.tmdb_id IS NOT NULL AND d.st = 200 THEN json_extract_string(d.body, '$.title') END AS title,
+       CASE WHEN r.tmdb_id IS NOT NULL AND c.st = 200
+            THEN CAST(coalesce(json_array_length(c.body, '$.crew'), 0) AS INTEGER) END AS n_crew
+FROM r
+LEFT JOIN resp d ON d.tmdb_id = r.tmdb_id AND d.endpoint = 'details'
+LEFT JOIN resp c ON c.tmdb_id = r.tmdb_id AND c.endpoint = 'credits'
+LEFT JOIN resp k ON k.tmdb_id = r.tmdb_id AND k.endpoint = 'keywords'
+"""
+
+PENDING_ENRICHMENT_IDS_SQL = f"""
+WITH c AS ({CANDIDATES_SQL})
+SELECT id FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM api_raw a WHERE a.id = c.id AND coalesce(a.details.erro, '') = '' AND a.details.id IS NOT NULL)
+"""
+
+API_LATEST_PER_FILM_SQL = f"""
+WITH t AS ({CLEAN_API_TRUSTED_SQL}),
+s AS (
+  SELECT CAST(details.id AS VARCHAR) AS movie_id, id AS imdb_id, tmdb_id, dt, details.title AS title,
+         details.release_date AS release_date, details.vote_average AS notamedia, details.vote_count AS numerovotos,
+         details.budget AS budget, details.revenue AS revenue, details.popularity AS popularity,
+         details.origin_country AS origin_country
+  FROM t)
+SELECT movie_id, imdb_id, tmdb_id, dt, title, release_date, notamedia, numerovotos, budget, revenue, popularity,
+       origin_country FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY dt DESC NULLS LAST, numerovotos DESC NULLS LAST,
+         notamedia DESC NULLS LAST, popularity DESC NULLS LAST, imdb_id DESC NULLS LAST, tmdb_id DESC NULLS LAST,
+         title DESC NULLS LAST, release_date DESC NULLS LAST, budget DESC NULLS LAST, revenue DESC NULLS LAST) AS rn
+  FROM s) WHERE rn = 1
+"""
+
+API_ERROR_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_raw),
+e AS (SELECT 'details' AS endpoint, details.erro AS erro FROM d
+      UNION ALL SELECT 'credits', credits.erro FROM d
+      UNION ALL SELECT 'keywords', keywords.erro FROM d)
+SELECT endpoint, erro, CAST(count(*) AS BIGINT) AS records FROM e WHERE erro IS NOT NULL AND erro <> '' GROUP BY 1, 2
+"""
+
+API_DAILY_PARTITIONS_SQL = f"""
+SELECT dt, CAST(count(*) AS BIGINT) AS rows FROM ({CLEAN_API_TRUSTED_SQL}) GROUP BY dt ORDER BY dt
+"""

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import parse_iso_date
 from cinelake.operators.aggregates import least_squares, pearson
+from cinelake.plans.enrichment import API_LATEST_PER_FILM_SQL
+from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL
+from cinelake.plans.star import DIM_DIRETOR_SQL, FACT_ROWS_SQL
 
 # Budget bands: (number, label, lower bound inclusive, upper bound exclusive).
 BUDGET_BANDS = [
@@ -228,3 +231,113 @@ def approx_top_persons(tokens: DataFrame, n: int = 20) -> DataFrame:
     """
     counts = tokens.groupBy("person").agg(F.count(F.lit(1)).alias("appearances"))
     return counts.orderBy(F.col("appearances").desc(), F.col("person")).limit(n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+
+_API_ROWS = f"""SELECT CAST(details.id AS VARCHAR) AS id, details.origin_country AS origin_country, credits.crew AS crew
+FROM ({CLEAN_API_TRUSTED_SQL})"""
+_COUNTRIES = f"SELECT DISTINCT id AS movie_id, unnest(origin_country) AS country_code FROM ({_API_ROWS})"
+_CREDITS = f"""SELECT id AS movie_id, c.id AS crew_id,
+       CASE WHEN c.gender = 1 THEN 'Mulher' WHEN c.gender = 2 THEN 'Homem' ELSE 'Não informado' END AS diretor_genero,
+       c.popularity AS diretor_popularity
+FROM (SELECT id, unnest(crew) AS c FROM ({_API_ROWS})) WHERE lower(c.job) = 'director'"""
+_DATED = "CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE)"
+
+KPI_SUMMARY_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT CAST(count(*) AS BIGINT) AS films, avg(notamedia) AS mean_rating,
+       avg(CASE WHEN budget > 0 THEN budget END) AS mean_budget FROM films
+"""
+
+RATING_BY_COUNTRY_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL}), countries AS ({_COUNTRIES})
+SELECT c.country_code, CAST(count(DISTINCT c.movie_id) AS BIGINT) AS films, avg(f.notamedia) AS mean_rating
+FROM countries c JOIN films f ON c.movie_id = f.movie_id GROUP BY c.country_code
+ORDER BY mean_rating DESC NULLS LAST, c.country_code
+"""
+
+FILMS_BY_COUNTRY_SQL = f"""WITH countries AS ({_COUNTRIES})
+SELECT country_code, CAST(count(DISTINCT movie_id) AS BIGINT) AS films FROM countries GROUP BY country_code
+ORDER BY films DESC, country_code
+"""
+
+VOLUME_VS_RATING_SQL = f"""WITH r AS ({RATING_BY_COUNTRY_SQL})
+SELECT CAST(count(*) AS BIGINT) AS countries,
+       CASE WHEN count(*) >= 2 AND stddev_samp(films) > 0 AND stddev_samp(mean_rating) > 0
+            THEN covar_samp(films, mean_rating) / (stddev_samp(films) * stddev_samp(mean_rating)) END AS correlation
+FROM r WHERE mean_rating IS NOT NULL
+"""
+
+BUDGET_BY_YEAR_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT CAST(year({_DATED}) AS INTEGER) AS release_year, CAST(count(*) AS BIGINT) AS films, avg(budget) AS mean_budget,
+       CAST(sum(budget) AS BIGINT) AS total_budget
+FROM films WHERE budget > 0 AND {_DATED} IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+RATING_BY_BUDGET_BAND_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT band_no, band, CAST(count(*) AS BIGINT) AS films, avg(notamedia) AS mean_rating FROM (
+  SELECT CASE WHEN budget < 1000000 THEN 1 WHEN budget < 10000000 THEN 2 WHEN budget < 50000000 THEN 3
+              WHEN budget < 100000000 THEN 4 ELSE 5 END AS band_no,
+         CASE WHEN budget < 1000000 THEN '<1M' WHEN budget < 10000000 THEN '1M-10M' WHEN budget < 50000000 THEN '10M-50M'
+              WHEN budget < 100000000 THEN '50M-100M' ELSE '>=100M' END AS band, notamedia
+  FROM films WHERE budget > 0) GROUP BY band_no, band ORDER BY band_no
+"""
+
+BUDGET_VS_RATING_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT CAST(count(*) AS BIGINT) AS films,
+       CASE WHEN count(*) >= 2 AND stddev_samp(budget) > 0 AND stddev_samp(notamedia) > 0
+            THEN covar_samp(budget, notamedia) / (stddev_samp(budget) * stddev_samp(notamedia)) END AS correlation
+FROM films WHERE budget > 0 AND notamedia IS NOT NULL
+"""
+
+RATING_BUDGET_FIT_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL}),
+p AS (SELECT budget / 1000000.0 AS x, notamedia AS y FROM films WHERE budget > 0 AND notamedia IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS films,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 THEN covar_samp(x, y) / var_samp(x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 THEN avg(y) - covar_samp(x, y) / var_samp(x) * avg(x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0
+            THEN power(covar_samp(x, y), 2) / (var_samp(x) * var_samp(y)) END AS r2
+FROM p
+"""
+
+DIRECTOR_GENDER_SHARE_SQL = f"""WITH credits AS ({_CREDITS}),
+per AS (SELECT diretor_genero, CAST(count(DISTINCT crew_id) AS BIGINT) AS directors FROM credits GROUP BY 1)
+SELECT diretor_genero, directors, directors / sum(directors) OVER () AS share FROM per
+"""
+
+POPULARITY_BY_DIRECTOR_GENDER_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL}), credits AS ({_CREDITS}),
+pf AS (SELECT c.diretor_genero, CAST(count(*) AS BIGINT) AS films, avg(f.popularity) AS mean_film_popularity
+       FROM (SELECT DISTINCT diretor_genero, movie_id FROM credits) c LEFT JOIN films f ON c.movie_id = f.movie_id
+       GROUP BY 1),
+pd AS (SELECT diretor_genero, CAST(count(*) AS BIGINT) AS directors, avg(p) AS mean_director_popularity
+       FROM (SELECT diretor_genero, crew_id, max(diretor_popularity) AS p FROM credits WHERE crew_id IS NOT NULL GROUP BY 1, 2)
+       GROUP BY 1)
+SELECT coalesce(pf.diretor_genero, pd.diretor_genero) AS diretor_genero, coalesce(pf.films, 0) AS films,
+       pf.mean_film_popularity, coalesce(pd.directors, 0) AS directors, pd.mean_director_popularity
+FROM pf FULL OUTER JOIN pd ON pf.diretor_genero = pd.diretor_genero
+"""
+
+_TOP_ORDER_SQL = "notamedia DESC, numerovotos DESC NULLS LAST, movie_id ASC"
+
+TOP_FILMS_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT CAST(row_number() OVER (ORDER BY {_TOP_ORDER_SQL}) AS INTEGER) AS rank, movie_id, title, notamedia, numerovotos
+FROM films WHERE notamedia IS NOT NULL ORDER BY rank LIMIT 10
+"""
+
+TOP_FILMS_PER_YEAR_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL})
+SELECT release_year, rank, movie_id, title, notamedia, numerovotos FROM (
+  SELECT CAST(year({_DATED}) AS INTEGER) AS release_year,
+         CAST(row_number() OVER (PARTITION BY year({_DATED}) ORDER BY {_TOP_ORDER_SQL}) AS INTEGER) AS rank,
+         movie_id, title, notamedia, numerovotos
+  FROM films WHERE notamedia IS NOT NULL AND {_DATED} IS NOT NULL)
+WHERE rank <= 3 ORDER BY release_year, rank
+"""
+
+DIRECTOR_SCORECARD_SQL = f"""WITH films AS ({API_LATEST_PER_FILM_SQL}), fact AS ({FACT_ROWS_SQL}), dr AS ({DIM_DIRETOR_SQL}),
+pairs AS (SELECT DISTINCT director_id, movie_id FROM fact WHERE director_id IS NOT NULL)
+SELECT p.director_id, dr.nome_diretor, CAST(count(*) AS BIGINT) AS films, avg(f.notamedia) AS mean_rating,
+       CAST(sum(f.numerovotos) AS BIGINT) AS total_votes
+FROM pairs p LEFT JOIN films f ON p.movie_id = f.movie_id LEFT JOIN dr ON p.director_id = dr.director_id
+GROUP BY p.director_id, dr.nome_diretor ORDER BY films DESC, p.director_id
+"""

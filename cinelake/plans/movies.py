@@ -229,3 +229,89 @@ def csv_rows(movies_trusted: DataFrame) -> DataFrame:
 def combine_sources(api_trusted: DataFrame, movies_trusted: DataFrame) -> DataFrame:
     """Stack API films and film-credit rows into the 31-column table (keywords dropped)."""
     return union_by_name([api_rows(api_trusted), csv_rows(movies_trusted)])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named movies_raw and api_raw.
+# ---------------------------------------------------------------------------
+
+_WHOLE_RE = r"^\s*[+-]?[0-9]+\s*$"
+_DECIMAL_RE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
+
+
+def sql_whole(expr: str, type_name: str = "INTEGER") -> str:
+    return f"CASE WHEN regexp_matches({expr}, '{_WHOLE_RE}') THEN try_cast(trim({expr}) AS {type_name}) END"
+
+
+def sql_decimal(expr: str) -> str:
+    return f"CASE WHEN regexp_matches({expr}, '{_DECIMAL_RE}') THEN try_cast(trim({expr}) AS DOUBLE) END"
+
+
+_RAW_COLS = [
+    ("id", "id"),
+    ("tituloPincipal", "tituloPrincipal"),
+    ("tituloOriginal", "tituloOriginal"),
+    ("anoLancamento", "anoLancamento"),
+    ("tempoMinutos", "tempoMinutos"),
+    ("genero", "genero"),
+    ("notaMedia", "notaMedia"),
+    ("numeroVotos", "numeroVotos"),
+    ("generoArtista", "generoArtista"),
+    ("personagem", "personagem"),
+    ("nomeArtista", "nomeArtista"),
+    ("anoNascimento", "anoNascimento"),
+    ("anoFalecimento", "anoFalecimento"),
+    ("profissao", "profissao"),
+    ("titulosMaisConhecidos", "titulosMaisConhecidos"),
+]
+
+_NULLIFIED = ", ".join(f"nullif({src}, '\\N') AS {dst}" for src, dst in _RAW_COLS)
+_ALL_NULL = " AND ".join(f"{dst} IS NULL" for _, dst in _RAW_COLS)
+
+CLEAN_MOVIES_TRUSTED_SQL = f"""
+WITH n AS (
+  SELECT DISTINCT * FROM (SELECT {_NULLIFIED} FROM movies_raw) WHERE NOT ({_ALL_NULL})
+)
+SELECT id,
+       trim(tituloPrincipal) AS tituloPrincipal,
+       trim(tituloOriginal) AS tituloOriginal,
+       {sql_whole('anoLancamento')} AS anoLancamento,
+       {sql_whole('tempoMinutos')} AS tempoMinutos,
+       string_split(lower(trim(genero)), ',') AS genero,
+       {sql_decimal('notaMedia')} AS notaMedia,
+       {sql_whole('numeroVotos')} AS numeroVotos,
+       lower(trim(generoArtista)) AS generoArtista,
+       trim(personagem) AS personagem,
+       trim(nomeArtista) AS nomeArtista,
+       {sql_whole('anoNascimento')} AS anoNascimento,
+       {sql_whole('anoFalecimento')} AS anoFalecimento,
+       string_split(lower(trim(profissao)), ',') AS profissao,
+       string_split(titulosMaisConhecidos, ',') AS titulosMaisConhecidos
+FROM n
+"""
+
+CLEAN_API_TRUSTED_SQL = """
+SELECT DISTINCT id, tmdb_id, details, credits, keywords, dt, source_file FROM api_raw
+WHERE coalesce(details.erro, '') = '' AND details.id IS NOT NULL
+"""
+
+COMBINE_SOURCES_SQL = f"""
+WITH api AS ({CLEAN_API_TRUSTED_SQL}), mv AS ({CLEAN_MOVIES_TRUSTED_SQL})
+SELECT CAST(details.id AS VARCHAR) AS id, details.title AS tituloprincipal, details.original_title AS titulooriginal,
+       details.runtime AS tempominutos, details.release_date AS release_date, details.vote_average AS notamedia,
+       details.vote_count AS numerovotos, details.budget AS budget, details.revenue AS revenue, details.adult AS adult,
+       details.status AS status, details.genres AS generos_json, details.production_countries AS production_countries,
+       details.origin_country AS origin_country, details.spoken_languages AS spoken_languages,
+       details.popularity AS popularity, details.tagline AS tagline, details.video AS video, details.imdb_id AS imdb_id,
+       details.homepage AS homepage, credits."cast" AS "cast", credits.crew AS crew,
+       NULL::INTEGER AS release_year, NULL::VARCHAR[] AS generos_csv, NULL::VARCHAR AS generoartista,
+       NULL::VARCHAR AS personagem, NULL::VARCHAR AS nomeartista, NULL::INTEGER AS anonascimento,
+       NULL::INTEGER AS anofalecimento, NULL::VARCHAR[] AS profissao, NULL::VARCHAR[] AS titulosmaisconhecidos
+FROM api
+UNION ALL
+SELECT id, tituloPrincipal, tituloOriginal, CAST(tempoMinutos AS BIGINT), NULL, notaMedia, CAST(numeroVotos AS BIGINT),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       anoLancamento, genero, generoArtista, personagem, nomeArtista, anoNascimento, anoFalecimento, profissao,
+       titulosMaisConhecidos
+FROM mv
+"""

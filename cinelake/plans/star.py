@@ -18,6 +18,7 @@ from cinelake.functions.dates import date_key, date_or_year, parse_iso_date, yea
 from cinelake.functions.labels import gender_label
 from cinelake.operators.aggregates import round_half_up
 from cinelake.operators.relational import dedupe_by_key, explode_structs
+from cinelake.plans.movies import COMBINE_SOURCES_SQL
 
 DIRECTOR_JOB = "Director"
 
@@ -231,3 +232,105 @@ PREVIEW_ORDER = ["movie_id", "director_id", "country_code", "date_key", "notamed
 def preview_rating_base(base: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` base rows in a fixed order (distributed top-n, NULLs last)."""
     return base.orderBy(*[F.col(c).asc_nulls_last() for c in PREVIEW_ORDER]).limit(n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named movies_raw and api_raw.
+# ---------------------------------------------------------------------------
+
+
+_WITH_COMBINED = f"WITH combined AS ({COMBINE_SOURCES_SQL})"
+_SQL_DT = (
+    "coalesce(CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE), "
+    "CASE WHEN release_year IS NOT NULL THEN make_date(release_year, 1, 1) END)"
+)
+_SQL_KEY = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
+
+DIM_MOVIE_SQL = f"""{_WITH_COMBINED}
+SELECT movie_id, tituloprincipal, titulooriginal, tempominutos FROM (
+  SELECT id AS movie_id, tituloprincipal, titulooriginal, tempominutos,
+         row_number() OVER (PARTITION BY id ORDER BY tituloprincipal ASC NULLS LAST,
+                            titulooriginal ASC NULLS LAST, tempominutos ASC NULLS LAST) AS rn
+  FROM combined) WHERE rn = 1
+"""
+
+DIM_GENERO_SQL = f"""{_WITH_COMBINED}
+SELECT DISTINCT id AS movie_id, unnest(generos_csv) AS genero FROM combined
+"""
+
+DIM_PAIS_SQL = f"""{_WITH_COMBINED}
+SELECT DISTINCT id AS movie_id, unnest(origin_country) AS country_code FROM combined
+"""
+
+_CREW_SQL = "SELECT id, notamedia, numerovotos, release_date, release_year, unnest(crew) AS c FROM combined"
+
+DIM_DIRETOR_SQL = f"""{_WITH_COMBINED}
+SELECT director_id, nome_diretor, gender, known_for_department FROM (
+  SELECT c.id AS director_id, c.name AS nome_diretor, c.gender AS gender, c.known_for_department AS known_for_department,
+         row_number() OVER (PARTITION BY c.id ORDER BY c.name ASC NULLS LAST, c.gender ASC NULLS LAST,
+                            c.known_for_department ASC NULLS LAST) AS rn
+  FROM ({_CREW_SQL}) WHERE c.job = 'Director') WHERE rn = 1
+"""
+
+DIM_DATA_SQL = f"""{_WITH_COMBINED}
+SELECT dt, {_SQL_KEY.format(d='dt')} AS date_key, CAST(year(dt) AS INTEGER) AS ano, CAST(month(dt) AS INTEGER) AS mes,
+       CAST(day(dt) AS INTEGER) AS dia
+FROM (SELECT DISTINCT {_SQL_DT} AS dt FROM combined)
+"""
+
+FACT_ROWS_SQL = f"""{_WITH_COMBINED}
+SELECT id AS movie_id, c.id AS director_id, {_SQL_KEY.format(d=_SQL_DT)} AS date_key, notamedia, numerovotos
+FROM ({_CREW_SQL}) WHERE c.job = 'Director'
+"""
+
+RATING_BASE_SQL = f"""
+WITH fact AS ({FACT_ROWS_SQL}), dm AS ({DIM_MOVIE_SQL}), dd AS ({DIM_DATA_SQL}), dr AS ({DIM_DIRETOR_SQL}),
+     dp AS ({DIM_PAIS_SQL})
+SELECT f.movie_id, dm.tituloprincipal, dm.titulooriginal, dd.ano AS ano_lancamento, f.notamedia, f.numerovotos,
+       f.date_key, f.director_id, dr.nome_diretor, dr.gender AS director_gender, dp.country_code
+FROM fact f JOIN dm ON f.movie_id = dm.movie_id JOIN dd ON f.date_key = dd.date_key
+LEFT JOIN dr ON f.director_id = dr.director_id LEFT JOIN dp ON f.movie_id = dp.movie_id
+"""
+
+_YEARLY = """
+SELECT ano_lancamento, CAST(count(DISTINCT movie_id) AS BIGINT) AS qtde_filmes,
+       CAST(round(avg(CAST(notamedia AS DECIMAL(30, 12))), 2) AS DOUBLE) AS media_avaliacao,
+       CAST(sum(numerovotos) AS BIGINT) AS total_votos
+FROM {src} GROUP BY ano_lancamento ORDER BY ano_lancamento
+"""
+
+YEARLY_RATINGS_SQL = f"WITH base AS ({RATING_BASE_SQL})" + _YEARLY.format(src="base")
+
+YEARLY_RATINGS_BY_MOVIE_SQL = f"WITH base AS ({RATING_BASE_SQL})" + _YEARLY.format(
+    src="(SELECT DISTINCT ano_lancamento, movie_id, notamedia, numerovotos FROM base)"
+)
+
+DIRECTOR_GENDER_SQL = f"""{_WITH_COMBINED}
+SELECT id AS movie_id, c.name AS nome_diretor,
+       CASE WHEN c.gender = 1 THEN 'Mulher' WHEN c.gender = 2 THEN 'Homem' ELSE 'Não informado' END AS diretor_genero,
+       c.popularity AS diretor_popularity
+FROM ({_CREW_SQL}) WHERE lower(c.job) = 'director'
+"""
+
+MOVIE_COUNTRIES_SQL = f"""{_WITH_COMBINED}
+SELECT movie_id, country_code FROM (SELECT id AS movie_id, unnest(origin_country) AS country_code FROM combined)
+WHERE country_code IS NOT NULL
+"""
+
+MOVIE_BUDGETS_SQL = f"""{_WITH_COMBINED}
+SELECT id AS movie_id, tituloprincipal, titulooriginal,
+       CAST(coalesce(release_year, year(CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE))) AS INTEGER) AS release_year,
+       CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date, notamedia, numerovotos,
+       budget AS budget_usd, revenue AS revenue_usd
+FROM combined
+WHERE budget > 0 AND coalesce(release_year, year(CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE))) IS NOT NULL
+"""
+
+MOVIE_RELEASE_YEARS_SQL = f"""WITH base AS ({RATING_BASE_SQL})
+SELECT movie_id, CAST(date_key // 10000 AS INTEGER) AS release_year FROM base WHERE date_key IS NOT NULL
+"""
+
+PREVIEW_RATING_BASE_SQL = f"""WITH base AS ({RATING_BASE_SQL})
+SELECT * FROM base ORDER BY movie_id ASC NULLS LAST, director_id ASC NULLS LAST, country_code ASC NULLS LAST,
+         date_key ASC NULLS LAST, notamedia ASC NULLS LAST, numerovotos ASC NULLS LAST LIMIT 10
+"""

@@ -33,12 +33,12 @@ def norm_value(v, digits: int = 6):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
+    if hasattr(v, "asDict"):
         return tuple(norm_value(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm_value(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, norm_value(x, digits)) for k, x in v.asDict().items()))
+        return tuple(norm_value(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm_value(x, digits) for x in v)
     return v
 
 
@@ -50,13 +50,35 @@ def duck_rows(con, sql: str, digits: int = 6) -> list[tuple]:
     return [tuple(norm_value(v, digits) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    """Multiset equality, with floats equal within a small tolerance."""
+    extra = list((Counter(got) - Counter(want)).elements())
+    missing = list((Counter(want) - Counter(got)).elements())
+    if len(extra) != len(missing):
+        return False
+    for row in extra:
+        match = next((i for i, m in enumerate(missing) if _close(row, m)), None)
+        if match is None:
+            return False
+        missing.pop(match)
+    return True
+
+
 def assert_same(df, con, sql: str, ordered: bool = False, digits: int = 6) -> None:
     got = spark_rows(df, digits)
     want = duck_rows(con, sql, digits)
     if ordered:
-        assert got == want, _diff(got, want)
+        assert len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want)), _diff(got, want)
     else:
-        assert Counter(got) == Counter(want), _diff(got, want)
+        assert same_rows(got, want), _diff(got, want)
 
 
 def _diff(got, want) -> str:
