@@ -105,6 +105,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder (and its parents) if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a Parquet dataset, Snappy-compressed."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)

@@ -17,6 +17,7 @@ from cinelake.plans import catalog as cplan
 from cinelake.plans import enrichment as eplan
 from cinelake.plans import movies as mplan
 from cinelake.sources import schemas
+from cinelake.sources.files import ensure_folder
 from cinelake.streaming.current_table import merge_batch, read_current
 
 LATEST_SCHEMA = (
@@ -40,7 +41,13 @@ def start_api_upsert(
     repeats removed) and upserted with the latest-snapshot rule: a newer
     load day replaces a film's row, an older one never does.
     """
-    stream = spark.readStream.schema(schemas.API_RECORD).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    ensure_folder(spark, landing)
+    stream = (
+        spark.readStream.schema(schemas.API_RECORD)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
+        .parquet(landing)
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         snapshots = eplan.film_snapshots(mplan.clean_api_trusted(batch))
@@ -69,7 +76,8 @@ def start_country_counts(spark: SparkSession, landing: str, table: str, checkpoi
     in the batch bridge; a streaming aggregation keeps the running counts
     in checkpointed state and emits only the countries a batch changed.
     """
-    titles = spark.readStream.schema(schemas.TITLES_RAW).parquet(landing)
+    ensure_folder(spark, landing)
+    titles = spark.readStream.schema(schemas.TITLES_RAW).option("recursiveFileLookup", True).parquet(landing)
     counts = cplan.titles_by_country(cplan.titles_clean(titles)).groupBy("country").agg(
         F.count(F.lit(1)).alias("total_titles")
     )
