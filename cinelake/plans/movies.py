@@ -12,18 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinelake.functions.text import split_raw
+from cinelake.functions.text import norm, split_raw, text_to_double, text_to_int
 from cinelake.operators.cleaning import (
-    cast_columns,
     drop_empty_rows,
     drop_error_records,
     filter_not_null,
-    normalize_text,
     nullify_sentinels,
     q,
     rename_columns,
 )
-from cinelake.operators.relational import distinct_rows, union_by_name
+from cinelake.operators.relational import distinct_rows, union_all
 from cinelake.sources import schemas
 
 MOVIES_TRUSTED_COLUMNS = [
@@ -60,24 +58,28 @@ def clean_movies_trusted(raw: DataFrame) -> DataFrame:
     In order: fix the header typo, ``\\N`` to NULL, drop all-NULL rows, drop
     exact duplicates (before trimming, so near copies survive), cast the
     numbers, normalize text and split the three list columns. List tokens
-    are neither trimmed nor filtered.
+    are neither trimmed nor filtered. The steps before and after the
+    deduplication are each fused into one projection.
     """
-    df = rename_columns(raw, {"tituloPincipal": "tituloPrincipal"})
-    df = nullify_sentinels(df)
-    df = drop_empty_rows(df)
-    df = distinct_rows(df)
-    df = cast_columns(df, MOVIES_NUMERIC_TYPES)
-    df = normalize_text(
-        df,
-        lower_cols=["genero", "generoArtista", "profissao"],
-        trim_cols=["tituloPrincipal", "tituloOriginal", "nomeArtista", "personagem"],
-    )
-    df = df.withColumns({c: split_raw(q(c)) for c in ["genero", "profissao", "titulosMaisConhecidos"]})
-    return df.select(*[q(c) for c in MOVIES_TRUSTED_COLUMNS])
+    df = nullify_sentinels(rename_columns(raw, {"tituloPincipal": "tituloPrincipal"}))
+    df = distinct_rows(drop_empty_rows(df))
+    lower_cols = {"genero", "generoArtista", "profissao"}
+    trim_cols = {"tituloPrincipal", "tituloOriginal", "nomeArtista", "personagem"}
+    split_cols = {"genero", "profissao", "titulosMaisConhecidos"}
+
+    def final(c: str):
+        if c in MOVIES_NUMERIC_TYPES:
+            return (text_to_int(q(c)) if MOVIES_NUMERIC_TYPES[c] == "int" else text_to_double(q(c))).alias(c)
+        expr = norm(q(c)) if c in lower_cols else F.trim(q(c)) if c in trim_cols else q(c)
+        return (split_raw(expr) if c in split_cols else expr).alias(c)
+
+    return df.select(*[final(c) for c in MOVIES_TRUSTED_COLUMNS])
 
 
 def conform_api_records(df: DataFrame, schema: StructType = schemas.API_RECORD) -> DataFrame:
-    """Cast landed records to the fixed nested schema, field by field."""
+    """Cast landed records to the fixed nested schema, field by field (no-op when they match)."""
+    if df.schema.simpleString() == schema.simpleString():
+        return df
     return df.select(*[q(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -227,8 +229,12 @@ def csv_rows(movies_trusted: DataFrame) -> DataFrame:
 
 
 def combine_sources(api_trusted: DataFrame, movies_trusted: DataFrame) -> DataFrame:
-    """Stack API films and film-credit rows into the 31-column table (keywords dropped)."""
-    return union_by_name([api_rows(api_trusted), csv_rows(movies_trusted)])
+    """Stack API films and film-credit rows into the 31-column table (keywords dropped).
+
+    Both sides are already complete and in combined order, so a positional
+    union stacks them without a shuffle.
+    """
+    return union_all(api_rows(api_trusted), csv_rows(movies_trusted))
 
 
 # ---------------------------------------------------------------------------
