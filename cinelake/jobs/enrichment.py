@@ -51,10 +51,17 @@ def resolve_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> str:
-    """Assemble one record per candidate and land them as dated JSON batches."""
+    """Assemble one record per candidate and land them as dated JSON batches.
+
+    The records come out of joins, whose row order inside a partition can
+    change when a task is retried; they are staged as Parquet first so the
+    batch numbering reads a deterministic input.
+    """
     resolved = resolve_imdb_ids(spark, tables_dir)
     records = eplan.enrich_records(resolved, load_table(spark, tables_dir, "responses"), run_date)
-    return write_json_batches(records, root, run_date, size=BATCH_SIZE)
+    staged = f"{root}/_staging/{run_date}"
+    write_parquet(records, staged)
+    return write_json_batches(spark.read.schema(schemas.API_RECORD).parquet(staged), root, run_date, size=BATCH_SIZE)
 
 
 def enrich_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
