@@ -9,7 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.jobs.movies import api_raw, movies_raw, trusted_api
+from cinelake.jobs.movies import api_raw, movies_raw
 from cinelake.operators.quality import check_columns
 from cinelake.plans import enrichment as eplan
 from cinelake.plans import movies as mplan
@@ -116,8 +116,12 @@ def _latest_version(spark: SparkSession, versions_root: str) -> int | None:
 
 
 def api_latest_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the trusted snapshots into the current per-film table and read it back."""
-    snapshots = eplan.film_snapshots(trusted_api(spark, tables_dir))
+    """Upsert the usable snapshots into the current per-film table and read it back.
+
+    Exact repeats of a record cannot change which record is latest, so
+    their removal is left to the upsert itself.
+    """
+    snapshots = eplan.film_snapshots(mplan.usable_api_records(api_raw(spark, tables_dir)))
     return upsert_current(spark, snapshots, f"{run_folder(spark, 'api_latest_per_film')}/current")
 
 

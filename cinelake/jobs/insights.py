@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.catalog import _clean as clean_titles
-from cinelake.jobs.movies import _written, movies_raw, trusted_api, trusted_movies
+from cinelake.jobs.movies import _written, api_raw, movies_raw, trusted_movies
 from cinelake.plans import enrichment as eplan
 from cinelake.plans import movies as mplan
 from cinelake.plans import catalog as cplan
@@ -15,18 +15,29 @@ from cinelake.plans import star as splan
 from cinelake.sources.workspace import run_folder
 
 
+def usable_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable landed API records, exact repeats not yet removed.
+
+    Every analysis here either keeps one record per film (with a
+    deterministic tie-break), takes distinct pairs, or takes a maximum, so
+    exact repeats cannot change a result; skipping their removal saves a
+    full shuffle of the nested records.
+    """
+    return mplan.usable_api_records(mplan.conform_api_records(api_raw(spark, tables_dir)))
+
+
 def _api_zone(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Trusted API records written once per run, for jobs that read them twice or more."""
-    return _written(spark, trusted_api(spark, tables_dir), f"{run_folder(spark, job)}/trusted/api")
+    """Usable API records written once per run, for jobs that read them twice or more."""
+    return _written(spark, usable_api(spark, tables_dir), f"{run_folder(spark, job)}/usable/api")
 
 
 def films(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
-    """The current per-film table over the trusted records."""
-    return eplan.latest_per_film(eplan.film_snapshots(api if api is not None else trusted_api(spark, tables_dir)))
+    """The current per-film table: each film's latest usable record."""
+    return eplan.latest_per_film(eplan.film_snapshots(api if api is not None else usable_api(spark, tables_dir)))
 
 
 def combined_api_only(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
-    return mplan.api_rows(api if api is not None else trusted_api(spark, tables_dir))
+    return mplan.api_rows(api if api is not None else usable_api(spark, tables_dir))
 
 
 def _countries(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:

@@ -37,9 +37,10 @@ def start_api_upsert(
 ) -> StreamingQuery:
     """Stream landed API records into the current per-film table.
 
-    Each micro-batch is cleaned like the trusted store (usable records,
-    repeats removed) and upserted with the latest-snapshot rule: a newer
-    load day replaces a film's row, an older one never does.
+    Each micro-batch keeps the usable records (as the trusted store does)
+    and is upserted with the latest-snapshot rule: a newer load day replaces
+    a film's row, an older one never does. Exact repeats collapse in the
+    upsert itself.
     """
     ensure_folder(spark, landing)
     stream = (
@@ -50,7 +51,7 @@ def start_api_upsert(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        snapshots = eplan.film_snapshots(mplan.clean_api_trusted(batch))
+        snapshots = eplan.film_snapshots(mplan.usable_api_records(batch))
         merge_batch(batch.sparkSession, table, batch_id, snapshots, eplan.merge_latest)
 
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
