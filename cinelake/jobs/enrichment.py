@@ -17,6 +17,7 @@ from cinelake.sources import schemas
 from cinelake.sources.catalog import load_table
 from cinelake.sources.files import (
     read_delimited_tolerant,
+    read_parquet,
     read_json_batches,
     try_read_parquet,
     write_dated_partition,
@@ -130,20 +131,28 @@ def api_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eplan.api_error_summary(api_raw(spark, tables_dir))
 
 
-def load_api_day(spark: SparkSession, api_raw_df: DataFrame, store: str, day: str) -> None:
-    """Clean one load day's records and write them to that day's partition only."""
-    day_rows = api_raw_df.where(F.col("dt") == F.lit(day).cast("date"))
+def load_api_day(spark: SparkSession, landed: str, store: str, day: str) -> None:
+    """Clean one load day's records and write them to that day's partition only.
+
+    ``landed`` is partitioned by day, so reading one day prunes to its folder.
+    """
+    day_rows = read_parquet(spark, landed, dt=day).select(*[f.name for f in schemas.API_RECORD.fields])
     write_dated_partition(mplan.clean_api_trusted(day_rows), store)
 
 
 def api_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load each day in order into a dated store, reload the last day, and count each partition."""
-    raw = api_raw(spark, tables_dir)
-    store = f"{run_folder(spark, 'api_daily_partitions')}/trusted/api"
+    """Load each day in order into a dated store, reload the last day, and count each partition.
+
+    The landed records are first filed by load day in one pass; each daily
+    load then reads only its own partition instead of the whole input.
+    """
+    root = run_folder(spark, "api_daily_partitions")
+    landed, store = f"{root}/landed/api", f"{root}/trusted/api"
+    write_dated_partition(api_raw(spark, tables_dir), landed)
     # One row per load day: a bounded list, one load per day as a daily run does.
-    days = [r["dt"].isoformat() for r in raw.select("dt").distinct().orderBy("dt").collect() if r["dt"] is not None]
+    days = [r["dt"].isoformat() for r in spark.read.parquet(landed).select("dt").distinct().orderBy("dt").collect() if r["dt"] is not None]
     for day in days:
-        load_api_day(spark, raw, store, day)
+        load_api_day(spark, landed, store, day)
     if days:
-        load_api_day(spark, raw, store, days[-1])
+        load_api_day(spark, landed, store, days[-1])
     return spark.read.parquet(store).groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).orderBy("dt")
