@@ -172,8 +172,11 @@ def _star_from(comb: DataFrame) -> dict[str, DataFrame]:
 
 
 def _base(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    comb = combined_zone(spark, tables_dir, run_folder(spark, job))
-    return splan.rating_base(_star_from(comb))
+    """The base view from the trusted API records (written once) and the few
+    film-credit rows that can share an API id; see :func:`splan.rating_star`."""
+    api = _written(spark, trusted_api(spark, tables_dir), f"{run_folder(spark, job)}/trusted/api")
+    csv_side = mplan.csv_rows(mplan.clean_movies_trusted(splan.may_join_api_ids(movies_raw(spark, tables_dir))))
+    return splan.rating_base(splan.rating_star(mplan.api_rows(api), csv_side))
 
 
 def rating_base(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,33 @@ def star_schema(combined: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+API_ID_PATTERN = r"^-?[0-9]+$"
+
+
+def rating_star(api_side: DataFrame, csv_side: DataFrame) -> dict[str, DataFrame]:
+    """The star tables the rating views join, built from what can reach the fact.
+
+    The fact holds API rows only, whose ids are decimal text, so a film
+    dimension row can join it only if its id is decimal text: ``csv_side``
+    may therefore be pre-filtered to such ids (see :func:`may_join_api_ids`)
+    and the joined result is unchanged. A date dimension row is a function of
+    its date alone, so the dates of the API rows give every row the fact can
+    join. Countries and directors exist only on API rows.
+    """
+    return {
+        "dim_movie": dim_movie(api_side.unionByName(csv_side)),
+        "dim_pais": dim_pais(api_side),
+        "dim_diretor": dim_diretor(api_side),
+        "dim_data": dim_data(api_side),
+        "fact_movie_rating": fact_movie_rating(api_side),
+    }
+
+
+def may_join_api_ids(movies_raw: DataFrame) -> DataFrame:
+    """Raw film-credit rows whose id is decimal text, the only ones that can share an API id."""
+    return movies_raw.where(F.col("id").rlike(API_ID_PATTERN))
+
+
 RATING_BASE_COLUMNS = [
     "movie_id",
     "tituloprincipal",
