@@ -157,6 +157,11 @@ def catalog_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.catalog_duration_stats(_clean(spark, tables_dir))
 
 
+def catalog_title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that repeat a cleaned title, type and year under another show id."""
+    return plan.catalog_title_duplicates(_clean(spark, tables_dir))
+
+
 def refresh_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """The whole catalog job from raw titles to tables, exports and reports.
 

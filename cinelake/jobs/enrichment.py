@@ -126,6 +126,11 @@ def api_latest_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_current(spark, snapshots, f"{run_folder(spark, 'api_latest_per_film')}/current")
 
 
+def api_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, the change in votes and popularity between its first and latest load day."""
+    return eplan.snapshot_drift(eplan.film_snapshots(mplan.usable_api_records(api_raw(spark, tables_dir))))
+
+
 def api_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed endpoint calls per endpoint and error value."""
     return eplan.api_error_summary(api_raw(spark, tables_dir))

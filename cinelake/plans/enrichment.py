@@ -185,6 +185,38 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_film(rows)
 
 
+def snapshot_drift(snapshots: DataFrame) -> DataFrame:
+    """Per film, how votes and popularity moved from its first to its latest snapshot.
+
+    The first snapshot is the earliest load day (then fewest votes, lowest
+    popularity); the latest follows the current-table rule. Both are picked
+    by grouped ``min``/``max`` of ordering structs, combined on the map side.
+    """
+    first = F.min(
+        F.struct(
+            F.col("dt").isNull().alias("_n0"), F.col("dt").alias("dt"),
+            F.col("numerovotos").isNull().alias("_n1"), F.col("numerovotos").alias("votes"),
+            F.col("popularity").isNull().alias("_n2"), F.col("popularity").alias("popularity"),
+        )
+    )
+    last = F.max(
+        F.struct(
+            *[x for i, c in enumerate(LATEST_ORDER) for x in (F.col(c).isNotNull().alias(f"_n{i}"), F.col(c).alias(c))]
+        )
+    )
+    per = snapshots.groupBy("movie_id").agg(
+        first.alias("f"), last.alias("l"), F.count_distinct("dt").alias("days")
+    )
+    return per.select(
+        "movie_id",
+        F.col("f.dt").alias("first_dt"),
+        F.col("l.dt").alias("latest_dt"),
+        F.col("days").cast("int").alias("days"),
+        (F.col("l.numerovotos") - F.col("f.votes")).alias("vote_change"),
+        (F.col("l.popularity") - F.col("f.popularity")).alias("popularity_change"),
+    )
+
+
 def api_error_summary(api_raw: DataFrame) -> DataFrame:
     """Landed records per (endpoint, error value), over distinct records."""
     distinct = api_raw.dropDuplicates()
@@ -271,3 +303,17 @@ SELECT endpoint, erro, CAST(count(*) AS BIGINT) AS records FROM e WHERE erro IS
 API_DAILY_PARTITIONS_SQL = f"""
 SELECT dt, CAST(count(*) AS BIGINT) AS rows FROM ({CLEAN_API_TRUSTED_SQL}) GROUP BY dt ORDER BY dt
 """
+
+API_SNAPSHOT_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT CAST(details.id AS VARCHAR) AS movie_id, dt, details.vote_count AS v, details.vote_average AS r,
+         details.popularity AS p
+  FROM api_raw WHERE coalesce(details.erro, '') = '' AND details.id IS NOT NULL),
+f AS (SELECT movie_id, dt, v, p, row_number() OVER (PARTITION BY movie_id ORDER BY dt ASC NULLS LAST,
+             v ASC NULLS LAST, p ASC NULLS LAST) AS rn FROM s),
+l AS (SELECT movie_id, dt, v, p, row_number() OVER (PARTITION BY movie_id ORDER BY dt DESC NULLS LAST,
+             v DESC NULLS LAST, r DESC NULLS LAST, p DESC NULLS LAST) AS rn FROM s),
+d AS (SELECT movie_id, CAST(count(DISTINCT dt) AS INTEGER) AS days FROM s GROUP BY movie_id)
+SELECT f.movie_id, f.dt AS first_dt, l.dt AS latest_dt, d.days, l.v - f.v AS vote_change, l.p - f.p AS popularity_change
+FROM f JOIN l ON f.movie_id = l.movie_id AND l.rn = 1 JOIN d ON d.movie_id = f.movie_id WHERE f.rn = 1
+"""

@@ -91,6 +91,7 @@ MOVIE_ORACLES = {
     "pending_enrichment_ids": (ejobs.pending_enrichment_ids, eplan.PENDING_ENRICHMENT_IDS_SQL),
     "api_latest_per_film": (ejobs.api_latest_per_film, eplan.API_LATEST_PER_FILM_SQL),
     "api_error_summary": (ejobs.api_error_summary, eplan.API_ERROR_SUMMARY_SQL),
+    "api_snapshot_drift": (ejobs.api_snapshot_drift, eplan.API_SNAPSHOT_DRIFT_SQL),
     "api_daily_partitions": (ejobs.api_daily_partitions, eplan.API_DAILY_PARTITIONS_SQL),
     "kpi_summary": (ijobs.kpi_summary, iplan.KPI_SUMMARY_SQL),
     "rating_by_country": (ijobs.rating_by_country, iplan.RATING_BY_COUNTRY_SQL),
