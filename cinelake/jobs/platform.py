@@ -90,3 +90,10 @@ REGISTER_DATASETS_SQL = "\nUNION ALL\n".join(
     + f" AS partitions FROM {t}"
     for t in INPUT_TABLES
 )
+
+VALIDATE_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"EXISTS (SELECT 1 FROM (DESCRIBE {t}) WHERE lower(column_name) = lower('{c}')) AS present"
+    for t, cols in REQUIRED_COLUMNS.items()
+    for c in cols
+)

@@ -18,7 +18,7 @@ from cinelake.functions.dates import date_key, date_or_year, parse_iso_date, yea
 from cinelake.functions.labels import gender_label
 from cinelake.operators.aggregates import round_half_up
 from cinelake.operators.relational import dedupe_by_key, explode_structs
-from cinelake.plans.movies import COMBINE_SOURCES_SQL
+from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL, CLEAN_MOVIES_TRUSTED_SQL, COMBINE_SOURCES_SQL
 
 DIRECTOR_JOB = "Director"
 
@@ -361,3 +361,51 @@ PREVIEW_RATING_BASE_SQL = f"""WITH base AS ({RATING_BASE_SQL})
 SELECT * FROM base ORDER BY movie_id ASC NULLS LAST, director_id ASC NULLS LAST, country_code ASC NULLS LAST,
          date_key ASC NULLS LAST, notamedia ASC NULLS LAST, numerovotos ASC NULLS LAST LIMIT 10
 """
+
+BUILD_STAR_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in [
+        ("dim_movie", DIM_MOVIE_SQL),
+        ("dim_genero", DIM_GENERO_SQL),
+        ("dim_pais", DIM_PAIS_SQL),
+        ("dim_diretor", DIM_DIRETOR_SQL),
+        ("dim_data", DIM_DATA_SQL),
+        ("fact_movie_rating", FACT_ROWS_SQL),
+    ]
+)
+
+DIM_MOVIE_IMDB_KEY_SQL = f"""
+WITH api AS ({CLEAN_API_TRUSTED_SQL}), mv AS ({CLEAN_MOVIES_TRUSTED_SQL}),
+keyed AS (
+  SELECT details.imdb_id AS movie_id, 0 AS src, details.title AS tituloprincipal,
+         details.original_title AS titulooriginal, details.runtime AS tempominutos
+  FROM api WHERE details.imdb_id IS NOT NULL
+  UNION ALL
+  SELECT id, 1, tituloPrincipal, tituloOriginal, CAST(tempoMinutos AS BIGINT) FROM mv
+)
+SELECT movie_id, tituloprincipal, titulooriginal, tempominutos FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY src, tituloprincipal ASC NULLS LAST,
+         titulooriginal ASC NULLS LAST, tempominutos ASC NULLS LAST) AS rn FROM keyed) WHERE rn = 1
+"""
+
+MOVIES_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in [
+        ("clean_movies_trusted", CLEAN_MOVIES_TRUSTED_SQL),
+        ("clean_api_trusted", CLEAN_API_TRUSTED_SQL),
+        ("combine_sources", COMBINE_SOURCES_SQL),
+        ("build_star_schema", BUILD_STAR_SCHEMA_SQL),
+        ("dim_movie", DIM_MOVIE_SQL),
+        ("dim_genero", DIM_GENERO_SQL),
+        ("dim_pais", DIM_PAIS_SQL),
+        ("dim_diretor", DIM_DIRETOR_SQL),
+        ("dim_data", DIM_DATA_SQL),
+        ("fact_movie_rating", FACT_ROWS_SQL),
+        ("rating_base", RATING_BASE_SQL),
+        ("yearly_ratings", YEARLY_RATINGS_SQL),
+        ("director_gender", DIRECTOR_GENDER_SQL),
+        ("movie_countries", MOVIE_COUNTRIES_SQL),
+        ("movie_budgets", MOVIE_BUDGETS_SQL),
+        ("movie_release_years", MOVIE_RELEASE_YEARS_SQL),
+    ]
+)
