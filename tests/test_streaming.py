@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from cinelake.jobs import insights as ijobs
 from cinelake.plans import catalog as cplan
+from cinelake.plans import enrichment as eplan
+from cinelake.plans import movies as mplan
 from cinelake.streaming.jobs import read_counts, read_latest, start_api_upsert, start_country_counts
 
 
@@ -38,12 +39,19 @@ def test_api_upsert_matches_batch_latest(spark, scratch_dir, tables_small):
     chunks = [raw.where(F.col("dt") == d) for d in days]
     landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "table", "ckpt"))
     feed(chunks, landing, lambda: start_api_upsert(spark, landing, table, ckpt))
-    # A replayed day must not change the result.
     subset = raw.where(F.col("dt").isin(days))
     got = sorted(map(str, read_latest(spark, table).collect()))
-    from cinelake.plans import enrichment as eplan
-    from cinelake.plans import movies as mplan
-
     want = sorted(map(str, eplan.latest_per_film(eplan.film_snapshots(mplan.clean_api_trusted(subset))).collect()))
     assert got == want
-    assert ijobs is not None
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir, tables_small):
+    raw = spark.read.parquet(os.path.join(tables_small, "api_raw.parquet"))
+    day = raw.select("dt").distinct().orderBy("dt").first()["dt"]
+    chunk = raw.where(F.col("dt") == day)
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "table", "ckpt"))
+    # The same day landed twice (a re-delivered file) must give the same table.
+    feed([chunk, chunk], landing, lambda: start_api_upsert(spark, landing, table, ckpt))
+    got = sorted(map(str, read_latest(spark, table).collect()))
+    want = sorted(map(str, eplan.latest_per_film(eplan.film_snapshots(mplan.clean_api_trusted(chunk))).collect()))
+    assert got == want
