@@ -18,6 +18,7 @@ from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL, sql_decimal, usable_api
 from cinelake.sources import schemas
 
 ENDPOINTS = ["details", "credits", "keywords"]
+# Error value landed in details.erro for an id with no API match.
 UNRESOLVED = "TMDB_ID_not_found"
 MISSING_STATUS = "404"
 CANDIDATE_COLUMNS = ["id", "genero", "anoLancamento", "numeroVotos", "notaMedia"]

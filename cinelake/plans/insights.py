@@ -16,14 +16,26 @@ from cinelake.plans.enrichment import API_LATEST_PER_FILM_SQL
 from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL
 from cinelake.plans.star import DIM_DIRETOR_SQL, FACT_ROWS_SQL
 
-# Budget bands: (number, label, lower bound inclusive, upper bound exclusive).
-BUDGET_BANDS = [
-    (1, "<1M", None, 1_000_000),
-    (2, "1M-10M", 1_000_000, 10_000_000),
-    (3, "10M-50M", 10_000_000, 50_000_000),
-    (4, "50M-100M", 50_000_000, 100_000_000),
-    (5, ">=100M", 100_000_000, None),
-]
+# Default budget band edges in US dollars: 1, 10, 50 and 100 million.
+DEFAULT_BUDGET_EDGES = (1_000_000, 10_000_000, 50_000_000, 100_000_000)
+
+
+def _millions(x: int) -> str:
+    m = x / 1_000_000
+    return f"{int(m)}M" if m == int(m) else f"{m:g}M"
+
+
+def budget_bands(edges=DEFAULT_BUDGET_EDGES) -> list[tuple[int, str, int | None, int | None]]:
+    """(number, label, lower bound inclusive, upper bound exclusive) for each band.
+
+    The default edges give '<1M', '1M-10M', '10M-50M', '50M-100M', '>=100M'.
+    """
+    edges = sorted(edges)
+    bands = [(1, f"<{_millions(edges[0])}", None, edges[0])]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:]), start=2):
+        bands.append((i, f"{_millions(lo)}-{_millions(hi)}", lo, hi))
+    bands.append((len(edges) + 1, f">={_millions(edges[-1])}", edges[-1], None))
+    return bands
 
 
 def kpi_summary(films: DataFrame) -> DataFrame:
@@ -79,9 +91,9 @@ def budget_by_year(films: DataFrame) -> DataFrame:
     )
 
 
-def _band(col: F.Column, part: int) -> F.Column:
+def _band(col: F.Column, part: int, bands) -> F.Column:
     expr = None
-    for number, label, lo, hi in BUDGET_BANDS:
+    for number, label, lo, hi in bands:
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (col >= lo)
@@ -92,10 +104,13 @@ def _band(col: F.Column, part: int) -> F.Column:
     return expr
 
 
-def rating_by_budget_band(films: DataFrame) -> DataFrame:
+def rating_by_budget_band(films: DataFrame, edges=DEFAULT_BUDGET_EDGES) -> DataFrame:
     """Film count and mean rating per budget band, lower bounds inclusive."""
+    bands = budget_bands(edges)
     budgeted = films.where(F.col("budget") > 0)
-    banded = budgeted.select(_band(F.col("budget"), 0).alias("band_no"), _band(F.col("budget"), 1).alias("band"), "notamedia")
+    banded = budgeted.select(
+        _band(F.col("budget"), 0, bands).alias("band_no"), _band(F.col("budget"), 1, bands).alias("band"), "notamedia"
+    )
     return (
         banded.groupBy("band_no", "band")
         .agg(F.count(F.lit(1)).alias("films"), F.avg("notamedia").alias("mean_rating"))
@@ -168,26 +183,32 @@ def _top_order() -> list[F.Column]:
     return [F.col("notamedia").desc(), F.col("numerovotos").desc_nulls_last(), F.col("movie_id").asc()]
 
 
-def top_films(films: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best films by rating, then votes, then id (a distributed top-n)."""
-    best = films.where(F.col("notamedia").isNotNull()).orderBy(*_top_order()).limit(n)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*_top_order())))
-    return ranked.select(F.col("rank").cast("int"), "movie_id", "title", "notamedia", "numerovotos").orderBy("rank")
+def top_films(films: DataFrame, n: int = 10, where: F.Column | str | None = None, per: str | None = None) -> DataFrame:
+    """The ``n`` best films by rating, then votes, then id, optionally filtered or per group.
 
+    Without ``per`` this is a distributed top-n (``orderBy().limit()``); with
+    ``per`` a rank filter over a window per group, which Spark plans as a
+    group limit applied before the shuffle, so a large group sends at most
+    ``n`` rows per task.
+    """
+    rated = films.where(F.col("notamedia").isNotNull())
+    if where is not None:
+        rated = rated.where(where)
+    cols = ["movie_id", "title", "notamedia", "numerovotos"]
+    if per is None:
+        best = rated.orderBy(*_top_order()).limit(n)
+        ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*_top_order())))
+        return ranked.select(F.col("rank").cast("int"), *cols).orderBy("rank")
+    w = Window.partitionBy(per).orderBy(*_top_order())
+    ranked = rated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select(per, F.col("rank").cast("int"), *cols).orderBy(per, "rank")
 
-def top_films_per_year(films: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` best films of each release year.
 
-    Spark plans a rank filter over a window as a group limit applied before
-    the shuffle, so a year with many films sends at most ``n`` rows per task.
-    """
+def top_films_per_year(films: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` best films of each release year (films with an ISO release date)."""
     parsed = parse_iso_date(F.col("release_date"))
-    rated = films.where(F.col("notamedia").isNotNull() & parsed.isNotNull()).withColumn("release_year", F.year(parsed))
-    w = Window.partitionBy("release_year").orderBy(*_top_order())
-    ranked = rated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
-        F.col("release_year").cast("int"), F.col("rank").cast("int"), "movie_id", "title", "notamedia", "numerovotos"
-    ).orderBy("release_year", "rank")
+    dated = films.where(parsed.isNotNull()).withColumn("release_year", F.year(parsed).cast("int"))
+    return top_films(dated, n, per="release_year")
 
 
 def director_scorecard(fact: DataFrame, directors: DataFrame, films: DataFrame) -> DataFrame:
