@@ -17,7 +17,7 @@ from cinelake.plans import movies as mplan
 from cinelake.plans import star as splan
 from cinelake.sources import schemas
 from cinelake.sources.catalog import create_view, load_table, table_path
-from cinelake.sources.files import write_dated_partition, write_parquet
+from cinelake.sources.files import write_dated_partition, write_parquet, write_parquet_counted
 from cinelake.sources.workspace import run_folder
 
 log = logging.getLogger("cinelake.movies")
@@ -120,22 +120,31 @@ def fact_movie_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star_table(spark, tables_dir, "fact_movie_rating")
 
 
-def write_star_schema(spark: SparkSession, combined_df: DataFrame, refined_root: str) -> dict[str, DataFrame]:
-    """Write the six star tables under one refined root; return readers of them."""
-    out = {}
+def write_star_schema(spark: SparkSession, combined_df: DataFrame, refined_root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write the six star tables under one refined root.
+
+    Returns readers of the written tables and their row counts, observed
+    during the writes.
+    """
+    readers, counts = {}, {}
     for name, df in splan.star_schema(combined_df).items():
         path = f"{refined_root}/{name}"
-        write_parquet(df, path)
-        out[name] = spark.read.parquet(path)
-    return out
+        counts[name] = write_parquet_counted(df, path)
+        readers[name] = spark.read.parquet(path)
+    return readers, counts
+
+
+def _count_rows(spark: SparkSession, counts: dict[str, int], key: str) -> DataFrame:
+    # One row per written table: a fixed, small report.
+    return spark.createDataFrame(list(counts.items()), f"{key} string, rows bigint")
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the combined table once, then the six star tables from it; report their sizes."""
     root = run_folder(spark, "build_star_schema")
     comb = _written(spark, combined(spark, tables_dir), f"{root}/combined")
-    star = write_star_schema(spark, comb, f"{root}/refined")
-    return _sizes(spark, star, "table_name")
+    _, counts = write_star_schema(spark, comb, f"{root}/refined")
+    return _count_rows(spark, counts, "table_name")
 
 
 def _sizes(spark: SparkSession, tables: dict[str, DataFrame], key: str) -> DataFrame:
@@ -243,8 +252,8 @@ def refresh_movies(spark: SparkSession, movies_raw_df: DataFrame, api_raw_df: Da
         f"{root}/combined",
     )
     tables["combine_sources"] = comb
-    star = write_star_schema(spark, comb, f"{root}/refined")
-    tables["build_star_schema"] = _sizes(spark, star, "table_name")
+    star, star_counts = write_star_schema(spark, comb, f"{root}/refined")
+    tables["build_star_schema"] = _count_rows(spark, star_counts, "table_name")
     tables.update(star)
 
     base = create_view(splan.rating_base(star), "rating_base")

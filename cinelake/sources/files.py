@@ -118,6 +118,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
+def write_parquet_counted(df: DataFrame, path: str) -> int:
+    """Replace a Parquet dataset and return the number of rows written.
+
+    The count is collected as an observed metric of the write itself, so no
+    second pass over the data (or the written files) is needed.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation(f"rows_{abs(hash(path))}")
+    write_parquet(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get["rows"])
+
+
 def write_dated_partition(df: DataFrame, root: str, run_date: str | _dt.date | None = None) -> None:
     """Write into ``root/dt=YYYY-MM-DD`` partitions, replacing only the days present.
 
