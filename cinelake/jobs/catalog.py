@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from cinelake.operators.quality import check_columns
 from cinelake.plans import catalog as plan
-from cinelake.sources.catalog import export_tables, load_table, replace_table
+from cinelake.sources.catalog import export_tables, load_table, replace_table, replace_table_counted
 from cinelake.sources.files import read_csv_inferred, read_csv_report, write_clustered, write_csv
 from cinelake.sources.workspace import run_folder
 
@@ -169,19 +169,20 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     table, which cuts the lineage and avoids cleaning twice. Each output
     replaces its previous version under ``root``, so a rerun gives the same
     rows and duplicates nothing. Returns one row per dataset with its row
-    count, read back from what was written.
+    count, observed during the write that produced it (no extra pass).
     """
     check_columns(raw, REQUIRED_TITLE_COLUMNS, "titles_raw")
     counts: dict[str, int] = {}
 
-    clean = replace_table(plan.titles_clean(raw), "titles_clean", f"{root}/tables/titles_clean")
-    counts["titles_clean"] = clean.count()
+    clean, counts["titles_clean"] = replace_table_counted(plan.titles_clean(raw), "titles_clean", f"{root}/tables/titles_clean")
     log.info("titles_clean: %d rows", counts["titles_clean"])
-    by_country = replace_table(plan.titles_by_country(clean), "titles_by_country", f"{root}/tables/titles_by_country")
-    counts["titles_by_country"] = by_country.count()
+    by_country, counts["titles_by_country"] = replace_table_counted(
+        plan.titles_by_country(clean), "titles_by_country", f"{root}/tables/titles_by_country"
+    )
     log.info("titles_by_country: %d rows", counts["titles_by_country"])
-    by_genre = replace_table(plan.titles_by_genre(clean), "titles_by_genre", f"{root}/tables/titles_by_genre")
-    counts["titles_by_genre"] = by_genre.count()
+    by_genre, counts["titles_by_genre"] = replace_table_counted(
+        plan.titles_by_genre(clean), "titles_by_genre", f"{root}/tables/titles_by_genre"
+    )
     log.info("titles_by_genre: %d rows", counts["titles_by_genre"])
 
     export_tables(
@@ -190,15 +191,15 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     )
 
     reports = {
-        "top_countries": (plan.top_countries(by_country), TOP_COUNTRIES_SCHEMA, True),
-        "trend_year_month": (plan.trend_year_month(clean), TREND_SCHEMA, True),
-        "type_distribution": (plan.type_distribution(clean), TYPE_SCHEMA, True),
-        "cast_counts": (plan.cast_counts(clean), CAST_SCHEMA, False),
+        "top_countries": (plan.top_countries(by_country), True),
+        "trend_year_month": (plan.trend_year_month(clean), True),
+        "type_distribution": (plan.type_distribution(clean), True),
+        "cast_counts": (plan.cast_counts(clean), False),
     }
-    for name, (report, schema, single) in reports.items():
-        path = f"{root}/reports/{name}"
-        write_csv(report, path, single_file=single)
-        counts[name] = read_csv_report(spark, path, schema).count()
+    for name, (report, single) in reports.items():
+        seen = Observation(f"rows_{name}")
+        write_csv(report.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/reports/{name}", single_file=single)
+        counts[name] = int(seen.get["rows"])
         log.info("%s: %d rows", name, counts[name])
 
     return spark.createDataFrame(list(counts.items()), "dataset string, rows bigint")

@@ -51,6 +51,19 @@ def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def replace_table_counted(df: DataFrame, name: str, path: str) -> tuple[DataFrame, int]:
+    """As :func:`replace_table`, also returning the rows written (observed during the write)."""
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    seen = Observation(f"rows_{name}")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("path", path).format(
+        "parquet"
+    ).saveAsTable(name)
+    return spark.table(name), int(seen.get["rows"])
+
+
 def register_dataset(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
     """Make a Parquet folder queryable by name, replacing an earlier entry.
 
