@@ -170,16 +170,6 @@ def combined_zone(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     return _written(spark, combined(spark, tables_dir), f"{root}/combined")
 
 
-def _star_from(comb: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_movie": splan.dim_movie(comb),
-        "dim_pais": splan.dim_pais(comb),
-        "dim_diretor": splan.dim_diretor(comb),
-        "dim_data": splan.dim_data(comb),
-        "fact_movie_rating": splan.fact_movie_rating(comb),
-    }
-
-
 def _base(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     """The base view from the trusted API records (written once) and the few
     film-credit rows that can share an API id; see :func:`splan.rating_star`."""
