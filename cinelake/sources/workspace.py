@@ -17,11 +17,15 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for local sessions when unset."""
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError, RuntimeError):
+        # Sessions without a local SparkContext (remote clients) only see the conf.
+        sc = None
+    configured = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc is not None and sc.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="cinelake-")
         sc.setCheckpointDir(local)
         return sc.getCheckpointDir().rstrip("/")
