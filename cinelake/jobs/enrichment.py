@@ -153,7 +153,7 @@ def api_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "api_daily_partitions")
     landed, store = f"{root}/landed/api", f"{root}/trusted/api"
-    write_dated_partition(api_raw(spark, tables_dir), landed)
+    write_dated_partition(api_raw(spark, tables_dir), landed, cluster=True)
     # One row per load day: a bounded list, one load per day as a daily run does.
     days = [r["dt"].isoformat() for r in spark.read.parquet(landed).select("dt").distinct().orderBy("dt").collect() if r["dt"] is not None]
     for day in days:

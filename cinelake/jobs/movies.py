@@ -73,7 +73,7 @@ def clean_movies_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_api_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable, distinct API records, written to a store partitioned by load day."""
     path = f"{run_folder(spark, 'clean_api_trusted')}/trusted/api"
-    write_dated_partition(trusted_api(spark, tables_dir), path)
+    write_dated_partition(trusted_api(spark, tables_dir), path, cluster=True)
     back = spark.read.schema(schemas.API_RECORD).parquet(path)
     return back.select(*[f.name for f in schemas.API_RECORD.fields])
 
@@ -232,7 +232,7 @@ def refresh_movies(spark: SparkSession, movies_raw_df: DataFrame, api_raw_df: Da
 
     movies_path, api_path = f"{root}/trusted/movies", f"{root}/trusted/api"
     write_parquet(mplan.clean_movies_trusted(movies_raw_df), movies_path)
-    write_dated_partition(mplan.clean_api_trusted(mplan.conform_api_records(api_raw_df)), api_path)
+    write_dated_partition(mplan.clean_api_trusted(mplan.conform_api_records(api_raw_df)), api_path, cluster=True)
     tables["clean_movies_trusted"] = spark.read.parquet(movies_path)
     tables["clean_api_trusted"] = spark.read.schema(schemas.API_RECORD).parquet(api_path)
 

@@ -52,7 +52,7 @@ def register_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = f"{root}/{name}"
         partitioned = name == "api_raw"
         if partitioned:
-            write_dated_partition(df, path)
+            write_dated_partition(df, path, cluster=True)
         else:
             write_parquet(df, path)
         table = register_dataset(spark, name, path, partitioned=partitioned)

@@ -131,14 +131,24 @@ def write_parquet_counted(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
-def write_dated_partition(df: DataFrame, root: str, run_date: str | _dt.date | None = None) -> None:
+def write_dated_partition(
+    df: DataFrame, root: str, run_date: str | _dt.date | None = None, cluster: bool = False
+) -> None:
     """Write into ``root/dt=YYYY-MM-DD`` partitions, replacing only the days present.
 
     With ``run_date`` every row is stamped with that day; otherwise the
     frame's own ``dt`` column decides. Days absent from ``df`` keep their data.
+    With ``cluster`` (for writes covering many days) rows are first
+    range-partitioned on the day and a row hash, so each task writes one or
+    two days instead of a file for every day it holds, and a large day is
+    still split over several tasks.
     """
     if run_date is not None:
         df = df.withColumn("dt", F.lit(str(run_date)).cast("date"))
+    if cluster:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        others = [F.col(f"`{c}`") for c in df.columns if c != "dt"]
+        df = df.repartitionByRange(n, F.col("dt"), F.xxhash64(*others))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
