@@ -105,3 +105,17 @@ def test_profiling_reports(spark, tables_small):
     assert audit["movies_raw"][1] == 15 and audit["titles_raw"][1] == 12
     schema = platform.describe_schema(spark, tables_small).where("table_name = 'movies_raw'").orderBy("position").collect()
     assert schema[1]["column_name"] == "tituloPincipal" and schema[0]["data_type"] == "string"
+
+
+def test_clustered_multi_day_write_keeps_rows_and_days(spark, scratch_dir, tables_small):
+    store = os.path.join(scratch_dir, "clustered")
+    raw = spark.read.schema(API_RECORD).parquet(os.path.join(tables_small, "api_raw.parquet"))
+    write_dated_partition(raw, store, cluster=True)
+    # The partition column comes back last; compare by name.
+    back = spark.read.schema(API_RECORD).parquet(store).select(*raw.columns)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    first_day = raw.select("dt").distinct().orderBy("dt").first()["dt"]
+    write_dated_partition(raw.where(F.col("dt") == first_day).limit(1), store)
+    again = spark.read.parquet(store)
+    assert again.where(F.col("dt") == first_day).count() == 1
+    assert again.where(F.col("dt") != first_day).count() == raw.where(F.col("dt") != first_day).count()
