@@ -27,8 +27,10 @@ from cinelake.sources.workspace import run_folder
 
 BLOCK_SCHEMA = "part int, block int, bits int, first bigint, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, ids binary"
 INDEX_SCHEMA = "part int, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-#: Pieces of text that the tokenizer gets at a time.
-JOINED = 256
+#: Pieces joined into one text for the tokenizer, and bytes of text encoded at a time: what the tokenizer returns takes far more memory than the ids.
+JOINED, CALL_BYTES = 256, 1 << 18
+#: Text bytes of a block; the more text, the more of its pieces repeat.
+BLOCK_BYTES = 8 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -71,7 +73,15 @@ class Encoder:
             self.width[list(vocab.values())] = [len(t) for t in vocab]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.asarray(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out: list[np.ndarray] = []
+        call, size = [], 0
+        for k, text in enumerate(texts):
+            call.append(text)
+            size += len(text)
+            if size >= CALL_BYTES or k == len(texts) - 1:
+                out += [np.asarray(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+                call, size = [], 0
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in order, and each text's number of ids; NULL counts as empty."""
@@ -146,7 +156,7 @@ def encode_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> Data
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = _encoder(definition.value), TaskContext.get().partitionId(), 0
-        for k, batch in enumerate(text_slices(batches)):
+        for k, batch in enumerate(text_slices(batches, size=BLOCK_BYTES)):
             ids, counts = encoder.encode(batch["text"])
             ends = np.cumsum(counts + 1)
             closed = np.full(ends[-1], end_id, np.uint32)
