@@ -34,8 +34,9 @@ class ChosenPath:
     """How sets are split.
 
     A set samples ``branches`` of its shingles for each level of a run.
-    Buckets of more than ``small`` sets split again, up to ``levels`` times;
-    larger ones are then compared in blocks of ``block`` sets. The number of
+    Buckets of more than ``small`` sets split again, up to ``levels`` times in
+    all, unless most of their sets stay together; what is still large is then
+    compared in blocks of ``block`` sets. The number of
     runs follows from ``recall`` at exactly the threshold, for sets of unequal size.
     """
 
@@ -43,9 +44,9 @@ class ChosenPath:
     shingle: int = 5
     recall: float = 0.99
     branches: float = 3.0
-    levels: int = 3
+    levels: int = 2
     small: int = 100
-    block: int = 250
+    block: int = 2000
 
     @property
     def runs(self) -> int:
@@ -91,31 +92,57 @@ def _sketches(join: ChosenPath):
 
 def _buckets(reps: DataFrame, join: ChosenPath) -> DataFrame:
     """Buckets to compare: bucket, doc_id and the number of blocks that the bucket's texts are dealt into."""
-    member = staged(
-        reps.select("doc_id", F.posexplode("level0").alias("run", "keys")).select("doc_id", "run", F.explode("keys").alias("bucket")), "path-buckets-0"
-    )
-    leaves = None
-    for level in range(1, join.levels + 1):
-        who = F.xxhash64("doc_id")
-        sizes = member.groupBy("run", "bucket").agg(F.count("*").alias("n"), F.bit_xor(who).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y"))
-        sizes = staged(sizes.where("n > 1"), "path-sizes")
-        ends = sizes if level == join.levels else sizes.where(F.col("n") <= join.small)
-        found = member.join(ends, ["run", "bucket"])
-        leaves = found if leaves is None else leaves.unionByName(found)
-        if level == join.levels or sizes.where(F.col("n") > join.small).isEmpty():
+    key = ["run", "bucket"]
+    member = staged(reps.select("doc_id", F.posexplode("level0").alias("run", "keys")).select("doc_id", "run", F.explode("keys").alias("bucket")), "path-buckets-0")
+    sizes = _sizes(member, "path-sizes-0")
+    leaves = member.join(sizes.where(F.col("n") <= join.small), key)
+    for level in range(1, join.levels):
+        large = sizes.where(F.col("n") > join.small)
+        if large.isEmpty():
             break
-        large = member.join(sizes.where(F.col("n") > join.small).select("run", "bucket"), ["run", "bucket"], "left_semi")
-        next_keys = reps.select("doc_id", F.posexplode(f"level{level}").alias("run", "keys"))
-        split = large.join(next_keys, ["doc_id", "run"]).select("doc_id", "run", "bucket", F.explode("keys").alias("key"))
-        member = staged(split.select("doc_id", "run", F.xxhash64("bucket", "key").alias("bucket")).distinct(), f"path-buckets-{level}")
+        next_keys = reps.select("doc_id", "n_shingles", F.posexplode(f"level{level}").alias("run", "keys"))
+        split = member.join(large.select("run", "bucket", F.col("n").alias("of")), key).join(next_keys, ["doc_id", "run"])
+        split = staged(split.select("doc_id", "run", "bucket", "of", "n_shingles", F.explode("keys").alias("key")), f"path-split-{level}")
+        # Texts that stay together by most of their shingles are alike: splitting would only repeat them in every part.
+        parts = split.groupBy("run", "bucket", "of", "key").agg(F.count("*").alias("n"))
+        together = F.sum(F.when(F.col("n") * 2 > F.col("of"), F.col("n")).otherwise(0))
+        alike = staged(parts.groupBy(*key).agg((together * 2 > F.sum("n")).alias("alike")).where("alike").select(*key), f"path-alike-{level}")
+        leaves = leaves.unionByName(member.join(sizes.join(alike, key), key))
+        parts = split.join(alike, key, "left_anti").withColumn("size", F.explode(_size_classes(join.threshold)))
+        member = staged(parts.select("doc_id", "run", F.xxhash64("bucket", "key", "size").alias("bucket")), f"path-buckets-{level}")
+        sizes = _sizes(member, f"path-sizes-{level}")
+        leaves = leaves.unionByName(member.join(sizes if level == join.levels - 1 else sizes.where(F.col("n") <= join.small), key))
     leaves = staged(leaves, "path-leaves")
     # Buckets of different runs often hold the very same texts: one of them is enough.
     once = leaves.groupBy("n", "x", "y").agg(F.min(F.struct("run", "bucket")).alias("b")).select("b.run", "b.bucket")
-    kept = leaves.join(staged(once, "path-distinct-leaves"), ["run", "bucket"], "left_semi")
+    kept = leaves.join(staged(once, "path-distinct-leaves"), key, "left_semi")
     blocks = F.when(F.col("n") <= 2 * join.block, 1).otherwise(F.ceil(F.col("n") / join.block)).cast("int")
     return kept.select("doc_id", F.xxhash64("run", "bucket").alias("bucket"), blocks.alias("blocks"))
 
 
+def _size_classes(threshold: float):
+    """One or two classes of a set's size; similar sets, whose sizes differ by the threshold at most, share one."""
+    size_class = lambda size: F.floor(F.log(size) / (-2 * math.log(threshold)) + 1e-9)
+    return F.array_distinct(F.array(size_class(F.col("n_shingles")), size_class(F.col("n_shingles") / threshold)))
+
+
+def _sizes(member: DataFrame, step: str) -> DataFrame:
+    """Buckets of two or more texts: their number n and two hashes x and y of which they are."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(k), "doc_id")).alias(c) for k, c in enumerate("xy")]
+    return staged(member.groupBy("run", "bucket").agg(F.count("*").alias("n"), *hashes).where("n > 1"), step)
+
+
+def _packed(shingles: np.ndarray) -> bytes:
+    """Six bytes of each hash: two sets of 10,000 shingles agree by chance in one of millions of pairs."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 COMPARED = "task bigint, side int, bucket bigint, doc_id bigint, shingles binary, buckets array<bigint>"
 
 
@@ -127,7 +154,7 @@ def _deal(join: ChosenPath):
             out: list[list] = [[] for _ in range(6)]
             sets = _distinct(batch["text"], join.shingle)
             for doc, own, places in zip(batch["doc_id"].to_pylist(), sets, batch["places"].to_pylist()):
-                packed, all_buckets = own.tobytes(), sorted(p["bucket"] for p in places)
+                packed, all_buckets = _packed(own), sorted(p["bucket"] for p in places)
                 for p in places:
                     g = p["blocks"]
                     block = int(mix(np.array([doc], np.int64).view(np.uint64))[0] % np.uint64(g))
@@ -182,7 +209,7 @@ def _compare(join: ChosenPath):
 
     def of_task(rows: list[dict]) -> Iterator[tuple[int, int, int]]:
         rows = sorted({r["doc_id"]: r for r in rows}.values(), key=lambda r: r["doc_id"])
-        linked = _linked([np.frombuffer(r["shingles"], np.uint64) for r in rows], join.threshold)
+        linked = _linked([_unpacked(r.pop("shingles")) for r in rows], join.threshold)
         side = np.array([r["side"] for r in rows])
         if side.any():
             linked &= side[:, None] != side[None, :]
@@ -193,7 +220,9 @@ def _compare(join: ChosenPath):
         new = linked & (shared_counts(before) == 0) if any(map(len, before)) else linked
         root = np.arange(len(rows))
         while True:
-            least = np.minimum(root, np.where(linked, root[None, :], len(rows)).min(axis=1))
+            least = root.copy()
+            for k in range(0, len(rows), 200):
+                least[k : k + 200] = np.minimum(root[k : k + 200], np.where(linked[k : k + 200], root, len(rows)).min(axis=1))
             least = least[least]
             if (least == root).all():
                 break
@@ -265,4 +294,4 @@ def first_of_similar(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFr
     """The rows of ``docs`` without those whose group of similar texts has a smaller doc_id; all columns stay."""
     groups = similar_texts(docs, join)
     later = staged(groups.where("class_id < doc_id").select("doc_id").distinct(), "similar-later")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(if_small(later), "doc_id", "left_anti").select(*docs.columns)
