@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.staging import if_small, staged
 from cinelake.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 RADIUS, BLOCKS = 12, 4
@@ -169,5 +170,5 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, sh
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, shingle: int = 5) -> DataFrame:
     """The rows of ``docs`` in whose document no benchmark item was found; all columns and rows without an id stay."""
-    hit = find_benchmark(docs, benchmark, least, shingle).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    hit = staged(find_benchmark(docs, benchmark, least, shingle).select("doc_id").distinct(), "benchmark-hits")
+    return docs.join(if_small(hit), "doc_id", "left_anti").select(*docs.columns)

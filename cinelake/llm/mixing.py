@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.staging import free_name, staged
+from cinelake.llm.staging import free_name, if_small, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash values are taken modulo this to draw a fraction.
@@ -69,7 +69,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     targets = source_targets(totals, weights, most).withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
+    return sized.join(if_small(staged(targets, "mix-targets")), F.col("source").eqNullSafe(F.col("of_source"))).select(
         "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
     )
 
@@ -89,7 +89,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3
     rate = F.col(rate_of)
     copies = (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")
     return (
-        docs.join(rates, docs["source"].eqNullSafe(F.col(of_source)))
+        docs.join(if_small(staged(rates, "mix-rates")), docs["source"].eqNullSafe(F.col(of_source)))
         .withColumn(times, F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*[docs[c] for c in docs.columns])
     )
