@@ -23,12 +23,6 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), "yyyy-MM-dd")
 
 
-def _month_number(abbrev: Column) -> Column:
-    # Position of the abbreviation in the concatenated list, mapped to 1..12.
-    packed = F.lit("".join(MONTH_ABBREVIATIONS))
-    return ((F.instr(packed, abbrev) + F.lit(2)) / F.lit(3)).cast("int")
-
-
 def parse_month_name_date(c: Column | str, lenient: bool = False) -> Column:
     """Parse catalog dates such as ``September 25, 2021`` or ``Sep 9, 2019``.
 
@@ -41,11 +35,8 @@ def parse_month_name_date(c: Column | str, lenient: bool = False) -> Column:
     if lenient:
         t = F.trim(c)
         c = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
-    month = _month_number(F.regexp_extract(c, MONTH_NAME_DATE_PATTERN, 1))
-    day = F.regexp_extract(c, MONTH_NAME_DATE_PATTERN, 2)
-    year = F.regexp_extract(c, MONTH_NAME_DATE_PATTERN, 3)
-    iso = F.format_string("%s-%02d-%02d", year, month, day.try_cast("int"))
-    return F.when(c.rlike(MONTH_NAME_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    # Text that doesn't match stays as it is and fails to parse.
+    return F.try_to_date(F.regexp_replace(c, MONTH_NAME_DATE_PATTERN, "$1/$2/$3"), "MMM/d/yyyy")
 
 
 def date_or_year(date_text: Column | str, year: Column | str) -> Column:

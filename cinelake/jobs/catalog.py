@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cinelake.operators.quality import check_columns
 from cinelake.plans import catalog as plan
@@ -213,12 +213,11 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_titles_layout(clean: DataFrame, root: str) -> str:
     """Store cleaned titles for index-free lookups by id, type, date, country and genre.
 
-    Titles are partitioned by type (so a type lookup reads one folder) with
-    rows range-clustered and sorted by date added then id (so file and row
-    group statistics prune date and id lookups). The two bridges are
-    clustered by country and by genre for the same reason.
+    Titles are range-clustered and sorted by type, date added and id, so file
+    and row group statistics prune lookups. The two bridges are clustered by
+    country and by genre for the same reason.
     """
-    write_clustered(clean, f"{root}/titles_clean", sort_by=["date_added", "show_id"], partition_by=["type"])
+    write_clustered(clean, f"{root}/titles_clean", sort_by=["type", "date_added", "show_id"])
     write_clustered(plan.titles_by_country(clean), f"{root}/titles_by_country", sort_by=["country", "show_id"])
     write_clustered(plan.titles_by_genre(clean), f"{root}/titles_by_genre", sort_by=["genre", "show_id"])
     return f"{root}/titles_clean"
@@ -227,25 +226,4 @@ def write_titles_layout(clean: DataFrame, root: str) -> str:
 def titles_clean_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned titles written in the clustered layout and read back unchanged."""
     path = write_titles_layout(_clean(spark, tables_dir), run_folder(spark, "titles_clean_clustered"))
-    schema = StructType(
-        [
-            StructField("show_id", StringType()),
-            StructField("title", StringType()),
-            StructField("director", StringType()),
-            StructField("cast", StringType()),
-            StructField("country", StringType()),
-            StructField("date_added", DateType()),
-            StructField("release_year", IntegerType()),
-            StructField("rating", StringType()),
-            StructField("duration", StringType()),
-            StructField("duration_value", IntegerType()),
-            StructField("duration_unit", StringType()),
-            StructField("listed_in", StringType()),
-            StructField("description", StringType()),
-            StructField("type", StringType()),
-        ]
-    )
-    back = spark.read.schema(schema).option("basePath", path).parquet(path)
-    # Partition values come back as text; a NULL type is stored as the
-    # default partition name and read back as NULL.
-    return back.select(*plan.TITLES_CLEAN_COLUMNS)
+    return spark.read.parquet(path).select(*plan.TITLES_CLEAN_COLUMNS)

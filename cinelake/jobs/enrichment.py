@@ -142,7 +142,7 @@ def load_api_day(spark: SparkSession, landed: str, store: str, day: str) -> None
     ``landed`` is partitioned by day, so reading one day prunes to its folder.
     """
     day_rows = read_parquet(spark, landed, dt=day).select(*[f.name for f in schemas.API_RECORD.fields])
-    write_dated_partition(mplan.clean_api_trusted(day_rows), store)
+    write_dated_partition(mplan.clean_api_trusted(day_rows), store, day)
 
 
 def api_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,17 +134,18 @@ def write_parquet_counted(df: DataFrame, path: str) -> int:
 def write_dated_partition(
     df: DataFrame, root: str, run_date: str | _dt.date | None = None, cluster: bool = False
 ) -> None:
-    """Write into ``root/dt=YYYY-MM-DD`` partitions, replacing only the days present.
+    """Write into ``root/dt=YYYY-MM-DD`` partitions, replacing only the days written.
 
-    With ``run_date`` every row is stamped with that day; otherwise the
-    frame's own ``dt`` column decides. Days absent from ``df`` keep their data.
+    With ``run_date`` all rows belong to that day, which is replaced even if
+    there are none; otherwise the frame's own ``dt`` column decides, and days
+    absent from ``df`` keep their data.
     With ``cluster`` (for writes covering many days) rows are first
     range-partitioned on the day and a row hash, so each task writes one or
     two days instead of a file for every day it holds, and a large day is
     still split over several tasks.
     """
     if run_date is not None:
-        df = df.withColumn("dt", F.lit(str(run_date)).cast("date"))
+        return write_parquet(df.drop("dt"), f"{root}/dt={run_date}")
     if cluster:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         others = [F.col(f"`{c}`") for c in df.columns if c != "dt"]
@@ -179,7 +180,8 @@ def number_rows(df: DataFrame, col_name: str = "row_no") -> DataFrame:
 
 
 def batch_label(batch_no, width: int = 5):
-    return F.lpad(batch_no.cast("string"), width, "0")
+    """The number padded with zeros to ``width`` digits; longer numbers keep all digits."""
+    return F.format_string(f"%0{width}d", batch_no.cast("bigint"))
 
 
 def write_json_batches(df: DataFrame, root: str, run_date: str | _dt.date, size: int = 100, prefix: str = "romance") -> str:
@@ -211,8 +213,12 @@ def read_json_batches(spark: SparkSession, folder: str, schema: StructType) -> D
     return df.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("int"))
 
 
+#: How reports write NULL, so that empty text stays text. Cleaned text is lower case and never equals it.
+NULL_TEXT = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a report as UTF-8 CSV with a header; quotes inside fields are doubled.
+    """Write a report as UTF-8 CSV with a header; quotes inside fields are doubled and NULL is ``\\N``.
 
     ``single_file`` suits reports bounded by a small domain (types, months);
     large reports keep their partitions, which a sorted frame writes in order.
@@ -224,6 +230,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("nullValue", NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -236,6 +245,7 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_TEXT)
         .csv(path)
     )
 
@@ -244,25 +254,17 @@ def write_clustered(
     df: DataFrame,
     path: str,
     sort_by: list[str],
-    partition_by: list[str] | None = None,
     files: int | None = None,
 ) -> None:
     """Write a layout that serves lookups without indexes.
 
-    Rows are range-partitioned on the partition and sort columns, so a large
-    partition value spreads over many tasks instead of one, and each file is
-    sorted. Parquet min/max statistics then let scans skip files and row
+    Rows are range-partitioned on the sort columns, so a frequent value
+    spreads over many tasks instead of one, and each file is sorted. Parquet min/max statistics then let scans skip files and row
     groups for equality and range filters on those columns.
     """
-    keys = list(partition_by or []) + list(sort_by)
+    order = [F.col(k).asc_nulls_last() for k in sort_by]
     n = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *[F.col(k).asc_nulls_last() for k in keys]).sortWithinPartitions(
-        *[F.col(k).asc_nulls_last() for k in keys]
-    )
-    writer = ranged.write.mode("overwrite").option("compression", "snappy")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_parquet(df.repartitionByRange(int(n), *order).sortWithinPartitions(*order), path)
 
 
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:

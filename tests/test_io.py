@@ -12,9 +12,13 @@ from cinelake.jobs import platform
 from cinelake.operators.quality import InputError, check_columns, validate_input
 from cinelake.sources.catalog import land_raw, register_dataset
 from cinelake.sources.files import (
+    batch_label,
     read_csv_inferred,
+    read_csv_report,
     read_delimited_tolerant,
     read_json_batches,
+    write_clustered,
+    write_csv,
     write_dated_partition,
     write_json_batches,
 )
@@ -119,3 +123,31 @@ def test_clustered_multi_day_write_keeps_rows_and_days(spark, scratch_dir, table
     again = spark.read.parquet(store)
     assert again.where(F.col("dt") == first_day).count() == 1
     assert again.where(F.col("dt") != first_day).count() == raw.where(F.col("dt") != first_day).count()
+
+
+def test_batch_labels_keep_all_digits(spark):
+    numbers = [1, 99_999, 100_000, 100_007, 1_000_000]
+    labels = spark.createDataFrame([(n,) for n in numbers], "n bigint").select(batch_label(F.col("n"))).collect()
+    assert [r[0] for r in labels] == ["00001", "99999", "100000", "100007", "1000000"]
+
+
+def test_a_day_rewritten_without_rows_is_empty(spark, scratch_dir):
+    store = f"{scratch_dir}/days"
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+    write_dated_partition(rows, store, "2026-01-01")
+    write_dated_partition(rows, store, "2026-01-02")
+    write_dated_partition(rows.where("v > 5"), store, "2026-01-01")
+    assert [(str(r.dt), r.v) for r in spark.read.parquet(store).orderBy("v").collect()] == [("2026-01-02", 1), ("2026-01-02", 2)]
+
+
+def test_reports_keep_tabs_blank_text_and_null(spark, scratch_dir):
+    rows = [("ann", 1), ("ann\t", 2), ("", 3), (None, 4), (' "b", c ', 5), ("two\nlines", None)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    write_csv(df, f"{scratch_dir}/report")
+    assert sorted(map(tuple, read_csv_report(spark, f"{scratch_dir}/report", df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_clustered_layout_keeps_blank_text_and_null(spark, scratch_dir):
+    rows = [("", 1), (None, 2), ("movie", 3), ("tv show\t", 4)]
+    write_clustered(spark.createDataFrame(rows, "type string, n int"), f"{scratch_dir}/layout", sort_by=["type", "n"])
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/layout").collect()), key=str) == sorted(rows, key=str)
