@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.staging import staged
+from cinelake.llm.staging import if_small, staged
 from cinelake.llm.words import shingle_hashes, text_slices, word_hashes
 
 HELD_OUT = 1
@@ -192,7 +192,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The model is fitted as in :func:`quality_scores`, and each row is scored in place.
     """
-    statistics = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled = if_small(staged(labels.select("doc_id").distinct(), "labelled-ids"))
+    statistics = docs.select("doc_id", "text").join(labelled, "doc_id", "left_semi")
     model = fit_quality(staged(statistics.mapInArrow(_statistics, _schema(docs)), "labelled-statistics"), labels)
     if model is None:
         return docs
