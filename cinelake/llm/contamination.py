@@ -61,9 +61,9 @@ class Items:
         """(window, item) of each two fingerprints within the radius."""
         blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
         maybe = np.flatnonzero(np.logical_or.reduce([self.near[k][blocks[:, k]] for k in range(BLOCKS)]))
-        found = []
+        found, some = [], prints[maybe]
         for k, own in enumerate(self.prints):
-            hit = maybe[np.bitwise_count(prints[maybe] ^ own) <= RADIUS]
+            hit = maybe[np.bitwise_count(some ^ own) <= RADIUS]
             found.append((hit, np.full(len(hit), k)))
         return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
@@ -89,7 +89,9 @@ def _search(groups: list[Items], words: np.ndarray, counts: np.ndarray, shingle:
         if len(part) < 2:
             continue
         # Counts are kept modulo 2^16, which differences of nearby places survive.
-        upto = np.concatenate([np.zeros((1, 64), np.uint16), np.cumsum(pair_bits(part), axis=0, dtype=np.uint16)])
+        upto = np.zeros((len(part), 64), np.uint16)
+        upto[1:] = pair_bits(part)
+        np.cumsum(upto, axis=0, out=upto)
         for g in groups:
             last = min(CHUNK, len(part) - g.length + 1)
             if last <= 0:
@@ -98,8 +100,10 @@ def _search(groups: list[Items], words: np.ndarray, counts: np.ndarray, shingle:
             text = np.searchsorted(ends, a + starts, side="right")
             tail = ends - counts + np.maximum(counts - g.length, 0) - a  # each text's last window
             tail = tail[(counts >= g.length) & (tail >= 0) & (tail < last)]
-            starts = np.concatenate([starts[a + starts + g.length <= ends[text]], tail])
-            prints = _fingerprints(upto[starts + g.length - 1] - upto[starts], g.length - 1)
+            inside = a + starts + g.length <= ends[text]
+            regular = _fingerprints(upto[g.length - 1 :: g.step][: len(starts)] - upto[:: g.step][: len(starts)], g.length - 1)
+            prints = np.concatenate([regular[inside], _fingerprints(upto[tail + g.length - 1] - upto[tail], g.length - 1)])
+            starts = np.concatenate([starts[inside], tail])
             for window, item in zip(*(x.tolist() for x in g.close(prints))):
                 at = a + int(starts[window])
                 doc, key = int(np.searchsorted(ends, at, side="right")), g.ids[item]
