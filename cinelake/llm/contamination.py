@@ -2,8 +2,8 @@
 
 Windows as long as an item slide over each document. A window's fingerprint
 (SimHash of its word pairs) is near an item's if their words agree. The 64 bits
-form four blocks: fingerprints within the radius differ by at most a quarter of
-it in some block, so a table of near block values finds every one of them.
+form four blocks: fingerprints within the radius are near in some block, so a
+table of near block values finds every one of them.
 What is found is compared exactly, by the weighted Jaccard similarity of word
 shingles at every place around the window.
 """
@@ -22,26 +22,52 @@ from pyspark.sql import functions as F
 from cinelake.llm.staging import if_small, staged
 from cinelake.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
-RADIUS, BLOCKS = 12, 4
+#: Bits in which fingerprints may differ, and in which their first to fourth block may.
+#: Differing by more in every block would take 4 + 3 + 3 + 3 bits, which is beyond the radius.
+RADIUS, BLOCK_RADII = 12, (3, 2, 2, 2)
 #: Window lengths grow by this factor, and windows start every length / STEPS words.
 GROWTH, STEPS = 1.1, 12
 #: Words whose running bit counts a task holds at a time.
-CHUNK = 1 << 17
+CHUNK = 1 << 15
 #: Text bytes of benchmark items that are searched for in one pass over the documents.
 PASS_BYTES = 8 << 20
 
 HITS = "doc_id bigint, item_id bigint, similarity double, start int, n_words int"
 
 
-def pair_bits(words: np.ndarray) -> np.ndarray:
-    """The 64 hash bits of each word with the word after it, as zeros and ones."""
+def counter_bits(pairs: int) -> int:
+    """Width of a counter that holds up to ``pairs``."""
+    return next(w for w in (8, 16, 32) if pairs < 1 << w)
+
+
+def running_counts(words: np.ndarray, width: int) -> np.ndarray:
+    """How many word pairs before each place have each of the 64 hash bits set.
+
+    Each 64-bit number holds 64 / ``width`` counters, and row k those of the
+    bits k, k + width and so on. Counters overflow into their neighbours, but
+    the difference of two places is right as long as it fits a counter.
+    """
     h = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
-    return np.unpackbits(h.view(np.uint8).reshape(-1, 8), axis=1)
+    upto = np.zeros((width, len(words)), np.uint64)
+    for k in range(width):
+        np.cumsum((h >> np.uint64(k)) & _each(width, 1), out=upto[k, 1:])
+    return upto
+
+
+def _each(width: int, value: int) -> np.uint64:
+    """``value`` in every counter of a number."""
+    return np.uint64(sum(value << at for at in range(0, 64, width)))
 
 
-def _fingerprints(ones: np.ndarray, pairs: int) -> np.ndarray:
-    """Bits that more than half of ``pairs`` word pairs have."""
-    return np.packbits(ones > pairs // 2, axis=1).view(np.uint64).ravel()
+def _fingerprints(counts: np.ndarray, pairs: int) -> np.ndarray:
+    """Bits that more than half of ``pairs`` word pairs have; ``counts`` is changed."""
+    width = len(counts)
+    top = 1 << (width - 1)
+    counts += _each(width, top - 1 - pairs // 2)  # sets a counter's highest bit if it was above half
+    counts &= _each(width, top)
+    for k in range(width):
+        counts[k] >>= np.uint64(width - 1 - k)
+    return np.bitwise_or.reduce(counts, axis=0)
 
 
 class Items:
@@ -51,16 +77,16 @@ class Items:
         self.length, self.step = length, max(1, length // STEPS)
         self.ids, self.words = [i for i, _ in items], [w for _, w in items]
         self.shingles = [_counts(w, shingle) for w in self.words]
-        self.prints = np.concatenate([_fingerprints(pair_bits(w).sum(axis=0, dtype=np.int64)[None], len(w) - 1) for w in self.words])
-        flips = [0] + [sum(1 << b for b in c) for k in range(1, RADIUS // BLOCKS + 1) for c in combinations(range(16), k)]
-        self.near = np.zeros((BLOCKS, 1 << 16), bool)
-        for k, values in enumerate(self.prints.view(np.uint16).reshape(-1, BLOCKS).T):
+        self.prints = np.concatenate([_fingerprints(running_counts(w, counter_bits(len(w)))[:, -1:], len(w) - 1) for w in self.words])
+        self.near = np.zeros((len(BLOCK_RADII), 1 << 16), bool)
+        for k, values in enumerate(self.prints.view(np.uint16).reshape(len(items), -1).T):
+            flips = [sum(1 << b for b in c) for n in range(BLOCK_RADII[k] + 1) for c in combinations(range(16), n)]
             self.near[k, (values[:, None] ^ np.array(flips, np.uint16)).ravel()] = True
 
     def close(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) of each two fingerprints within the radius."""
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-        maybe = np.flatnonzero(np.logical_or.reduce([self.near[k][blocks[:, k]] for k in range(BLOCKS)]))
+        blocks = prints.view(np.uint16).reshape(-1, len(self.near))
+        maybe = np.flatnonzero(np.logical_or.reduce([near[blocks[:, k]] for k, near in enumerate(self.near)]))
         found, some = [], prints[maybe]
         for k, own in enumerate(self.prints):
             hit = maybe[np.bitwise_count(some ^ own) <= RADIUS]
@@ -84,25 +110,23 @@ def _search(groups: list[Items], words: np.ndarray, counts: np.ndarray, shingle:
     near: dict[tuple[int, int], set[int]] = {}
     which: dict[int, np.ndarray] = {}
     longest = max(g.length for g in groups)
+    width = counter_bits(longest)
+    left = np.repeat(ends, counts) - np.arange(len(words))  # words from each place to the end of its text
     for a in range(0, len(words), CHUNK):
         part = words[a : a + CHUNK + longest]
         if len(part) < 2:
             continue
-        # Counts are kept modulo 2^16, which differences of nearby places survive.
-        upto = np.zeros((len(part), 64), np.uint16)
-        upto[1:] = pair_bits(part)
-        np.cumsum(upto, axis=0, out=upto)
+        upto = running_counts(part, width)
         for g in groups:
             last = min(CHUNK, len(part) - g.length + 1)
             if last <= 0:
                 continue
             starts = np.arange(0, last, g.step)
-            text = np.searchsorted(ends, a + starts, side="right")
             tail = ends - counts + np.maximum(counts - g.length, 0) - a  # each text's last window
             tail = tail[(counts >= g.length) & (tail >= 0) & (tail < last)]
-            inside = a + starts + g.length <= ends[text]
-            regular = _fingerprints(upto[g.length - 1 :: g.step][: len(starts)] - upto[:: g.step][: len(starts)], g.length - 1)
-            prints = np.concatenate([regular[inside], _fingerprints(upto[tail + g.length - 1] - upto[tail], g.length - 1)])
+            inside = left[a : a + last : g.step] >= g.length
+            regular = _fingerprints(upto[:, g.length - 1 : g.length - 1 + last : g.step] - upto[:, : last : g.step], g.length - 1)
+            prints = np.concatenate([regular[inside], _fingerprints(upto[:, tail + g.length - 1] - upto[:, tail], g.length - 1)])
             starts = np.concatenate([starts[inside], tail])
             for window, item in zip(*(x.tolist() for x in g.close(prints))):
                 at = a + int(starts[window])
@@ -110,12 +134,13 @@ def _search(groups: list[Items], words: np.ndarray, counts: np.ndarray, shingle:
                 slack = g.step + len(g.words[item]) - g.length + 2
                 near.setdefault((doc, key), set()).update(range(at - slack, at + slack + 1))
                 which[key] = (g, item)
+    # Windows lie inside one text, so shingles across two texts are never used.
+    runs = shingle_hashes(words, np.array([len(words)]), shingle)[0] if near else words
     for (doc, key), places in near.items():
         g, item = which[key]
         begin, end, n = int(ends[doc] - counts[doc]), int(ends[doc]), len(g.words[item])
-        best = max(
-            (similarity(g.shingles[item], _counts(words[p : min(p + n, end)], shingle)), -p) for p in {min(max(p, begin), max(begin, end - n)) for p in places}
-        )
+        places = {min(max(p, begin), max(begin, end - n)) for p in places}
+        best = max((similarity(g.shingles[item], Counter(runs[p : min(p + n, end) - shingle + 1].tolist())), -p) for p in places)
         if best[0] >= least:
             yield doc, key, best[0], -best[1] - begin, n
 
