@@ -25,8 +25,12 @@ from cinelake.llm.components import components
 from cinelake.llm.staging import if_small, staged
 from cinelake.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
-#: Cells of the text-by-shingle matrix that a task holds at a time.
-CELLS = 1 << 23
+#: Cells of the text-by-shingle matrix, and shingles, that a task compares at a time.
+CELLS, SHINGLES = 1 << 22, 1 << 20
+#: Rows of a matrix of pairs that one step works on.
+STRIP = 256
+#: Bytes of shingle sets that a task collects before it passes them on.
+DEALT_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,9 @@ class ChosenPath:
     A set samples ``branches`` of its shingles for each level of a run.
     Buckets of more than ``small`` sets split again, up to ``levels`` times in
     all, unless most of their sets stay together; what is still large is then
-    compared in blocks of ``block`` sets. The number of
-    runs follows from ``recall`` at exactly the threshold, for sets of unequal size.
+    compared in blocks of about ``block`` sets or ``block_shingles`` shingles,
+    whichever is less. The number of runs follows from ``recall`` at exactly
+    the threshold, for sets of unequal size.
     """
 
     threshold: float = 0.8
@@ -47,6 +52,7 @@ class ChosenPath:
     levels: int = 2
     small: int = 100
     block: int = 2000
+    block_shingles: int = 4_000_000
 
     @property
     def runs(self) -> int:
@@ -93,14 +99,15 @@ def _sketches(join: ChosenPath):
 def _buckets(reps: DataFrame, join: ChosenPath) -> DataFrame:
     """Buckets to compare: bucket, doc_id and the number of blocks that the bucket's texts are dealt into."""
     key = ["run", "bucket"]
-    member = staged(reps.select("doc_id", F.posexplode("level0").alias("run", "keys")).select("doc_id", "run", F.explode("keys").alias("bucket")), "path-buckets-0")
+    first_keys = reps.select("doc_id", "n_shingles", F.posexplode("level0").alias("run", "keys"))
+    member = staged(first_keys.select("doc_id", "n_shingles", "run", F.explode("keys").alias("bucket")), "path-buckets-0")
     sizes = _sizes(member, "path-sizes-0")
     leaves = member.join(sizes.where(F.col("n") <= join.small), key)
     for level in range(1, join.levels):
         large = sizes.where(F.col("n") > join.small)
         if large.isEmpty():
             break
-        next_keys = reps.select("doc_id", "n_shingles", F.posexplode(f"level{level}").alias("run", "keys"))
+        next_keys = reps.select("doc_id", F.posexplode(f"level{level}").alias("run", "keys"))
         split = member.join(large.select("run", "bucket", F.col("n").alias("of")), key).join(next_keys, ["doc_id", "run"])
         split = staged(split.select("doc_id", "run", "bucket", "of", "n_shingles", F.explode("keys").alias("key")), f"path-split-{level}")
         # Texts that stay together by most of their shingles are alike: splitting would only repeat them in every part.
@@ -109,14 +116,15 @@ def _buckets(reps: DataFrame, join: ChosenPath) -> DataFrame:
         alike = staged(parts.groupBy(*key).agg((together * 2 > F.sum("n")).alias("alike")).where("alike").select(*key), f"path-alike-{level}")
         leaves = leaves.unionByName(member.join(sizes.join(alike, key), key))
         parts = split.join(alike, key, "left_anti").withColumn("size", F.explode(_size_classes(join.threshold)))
-        member = staged(parts.select("doc_id", "run", F.xxhash64("bucket", "key", "size").alias("bucket")), f"path-buckets-{level}")
+        member = staged(parts.select("doc_id", "n_shingles", "run", F.xxhash64("bucket", "key", "size").alias("bucket")), f"path-buckets-{level}")
         sizes = _sizes(member, f"path-sizes-{level}")
         leaves = leaves.unionByName(member.join(sizes if level == join.levels - 1 else sizes.where(F.col("n") <= join.small), key))
     leaves = staged(leaves, "path-leaves")
     # Buckets of different runs often hold the very same texts: one of them is enough.
     once = leaves.groupBy("n", "x", "y").agg(F.min(F.struct("run", "bucket")).alias("b")).select("b.run", "b.bucket")
     kept = leaves.join(staged(once, "path-distinct-leaves"), key, "left_semi")
-    blocks = F.when(F.col("n") <= 2 * join.block, 1).otherwise(F.ceil(F.col("n") / join.block)).cast("int")
+    full = F.greatest(F.col("n") / join.block, F.col("shingles") / join.block_shingles)
+    blocks = F.when(full <= 2, 1).otherwise(F.ceil(full)).cast("int")
     return kept.select("doc_id", F.xxhash64("run", "bucket").alias("bucket"), blocks.alias("blocks"))
 
 
@@ -127,14 +135,14 @@ def _size_classes(threshold: float):
 
 
 def _sizes(member: DataFrame, step: str) -> DataFrame:
-    """Buckets of two or more texts: their number n and two hashes x and y of which they are."""
+    """Buckets of two or more texts: their number n, the sum of their set sizes, and two hashes x and y of which they are."""
     hashes = [F.bit_xor(F.xxhash64(F.lit(k), "doc_id")).alias(c) for k, c in enumerate("xy")]
-    return staged(member.groupBy("run", "bucket").agg(F.count("*").alias("n"), *hashes).where("n > 1"), step)
+    return staged(member.groupBy("run", "bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), *hashes).where("n > 1"), step)
 
 
 def _packed(shingles: np.ndarray) -> bytes:
-    """Six bytes of each hash: two sets of 10,000 shingles agree by chance in one of millions of pairs."""
-    return shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The upper six bytes of each hash, in order: two sets of 10,000 shingles agree by chance in one of millions of pairs."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
@@ -152,6 +160,7 @@ def _deal(join: ChosenPath):
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             out: list[list] = [[] for _ in range(6)]
+            held = 0
             sets = _distinct(batch["text"], join.shingle)
             for doc, own, places in zip(batch["doc_id"].to_pylist(), sets, batch["places"].to_pylist()):
                 packed, all_buckets = _packed(own), sorted(p["bucket"] for p in places)
@@ -163,9 +172,10 @@ def _deal(join: ChosenPath):
                         task = hash((p["bucket"], a, b)) & (2**63 - 1)
                         for column, value in zip(out, (task, int(block == b and a != b), p["bucket"], doc, packed, all_buckets)):
                             column.append(value)
-                if len(out[0]) > 2000:
-                    yield _compared_batch(out)
-                    out = [[] for _ in range(6)]
+                        held += len(packed)
+                        if held > DEALT_BYTES or len(out[0]) > 2000:
+                            yield _compared_batch(out)
+                            out, held = [[] for _ in range(6)], 0
             if out[0]:
                 yield _compared_batch(out)
 
@@ -178,28 +188,46 @@ def _compared_batch(out: list[list]) -> pa.RecordBatch:
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two of the sets share, as a square matrix."""
+    """How many values each two of the sorted sets share, as a square matrix."""
+    m, longest = len(sets), max(sets, key=len)
+    total = np.zeros((m, m), np.float32)
+    # Values are counted range by range; the longest set says where to cut.
+    parts = 1 + sum(map(len, sets)) // SHINGLES
+    edges = longest[np.arange(1, parts) * len(longest) // parts]
+    cuts = [[0, *np.searchsorted(s, edges).tolist(), len(s)] for s in sets]
+    for k in range(parts):
+        _add_shared([s[c[k] : c[k + 1]] for s, c in zip(sets, cuts)], total)
+    for k in range(0, m, STRIP):
+        total[k:, k : k + STRIP] = total[k : k + STRIP, k:].T
+    return total
+
+
+def _add_shared(sets: list[np.ndarray], total: np.ndarray) -> None:
+    """Add the number of shared values of each two sets to ``total``, on and above its diagonal."""
     m = len(sets)
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(m), [len(s) for s in sets])
-    _, code, count = np.unique(flat, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(m), [len(s) for s in sets])
+    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(count > 1) - 1
     keep = count[code] > 1
     owner, column = owner[keep], column[code[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total, width = np.zeros((m, m), np.float32), max(1, CELLS // m)
+    width = max(1, CELLS // m)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         table = np.zeros((m, min(width, int(column[-1]) + 1 - start)), np.float32)
         table[owner[a:b], column[a:b] - start] = 1
-        total += table @ table.T
-    return total
+        for k in range(0, m, STRIP):
+            total[k : k + STRIP, k:] += table[k : k + STRIP] @ table[k:].T
 
 
 def _linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which two sets are similar, as a square matrix."""
     sizes = np.array([len(s) for s in sets], np.float64)
     both = shared_counts(sets)
-    linked = both * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
+    linked = np.zeros(both.shape, bool)
+    for k in range(0, len(sets), STRIP):
+        linked[k : k + STRIP] = both[k : k + STRIP] * (1 + threshold) >= threshold * (sizes[k : k + STRIP, None] + sizes) - 1e-6
     np.fill_diagonal(linked, False)
     return linked
 
