@@ -198,11 +198,9 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if model is None:
         return docs
 
-    @F.pandas_udf("boolean")
-    def good(text):
-        import pandas as pd
-
-        parts = [model.score(text_statistics(b["text"])) for b in text_slices([pa.RecordBatch.from_arrays([pa.array(text, pa.string())], names=["text"])])]
-        return pd.Series(np.concatenate([np.zeros(0), *parts]) >= 0.5)
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        slices = text_slices([pa.RecordBatch.from_arrays([text], names=["text"])])
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(text_statistics(s["text"])) for s in slices)]) >= 0.5)
 
     return docs.where(good(F.col("text")))
