@@ -31,14 +31,19 @@ INDEX_SCHEMA = "part int, doc_id bigint, start bigint, n_tokens bigint, ids_crc3
 JOINED, CALL_BYTES = 256, 1 << 18
 #: Text bytes of a block; the more text, the more of its pieces repeat.
 BLOCK_BYTES = 8 << 20
+#: Ids whose single bits are held at a time; a multiple of 8, so that they fill whole bytes.
+STRIP = 1 << 16
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, lowest bit first."""
     if bits in (8, 16, 32):
         return ids.astype(f"<u{bits // 8}").tobytes()
-    single = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(single[:, :bits], bitorder="little").tobytes()
+    data, parts = ids.astype("<u4").view(np.uint8).reshape(-1, 4), []
+    for k in range(0, len(ids), STRIP):
+        single = np.unpackbits(data[k : k + STRIP], axis=1, bitorder="little")
+        parts.append(np.packbits(single[:, :bits], bitorder="little").tobytes())
+    return b"".join(parts)
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
@@ -47,8 +52,12 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     raw = np.frombuffer(packed, np.uint8)[a * bits : -(-stop // 8) * bits]
     if bits in (8, 16, 32):
         return raw.view(f"<u{bits // 8}")[start - a * 8 : stop - a * 8].astype(np.uint32)
-    single = np.unpackbits(raw, bitorder="little")[: (stop - a * 8) * bits].reshape(-1, bits)[start - a * 8 :]
-    return (single.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
+    out = np.zeros(stop - a * 8, np.uint32)
+    for k in range(0, len(out), STRIP):
+        part = out[k : k + STRIP]
+        single = np.unpackbits(raw[k // 8 * bits : (k + STRIP) // 8 * bits], bitorder="little")[: len(part) * bits].reshape(-1, bits)
+        part[:] = (single.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
+    return out[start - a * 8 :]
 
 
 class Encoder:
