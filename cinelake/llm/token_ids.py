@@ -10,6 +10,7 @@ unpack any stretch of a block without reading what comes before it.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -39,7 +40,7 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, lowest bit first."""
     if bits in (8, 16, 32):
         return ids.astype(f"<u{bits // 8}").tobytes()
-    data, parts = ids.astype("<u4").view(np.uint8).reshape(-1, 4), []
+    data, parts = ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4), []
     for k in range(0, len(ids), STRIP):
         single = np.unpackbits(data[k : k + STRIP], axis=1, bitorder="little")
         parts.append(np.packbits(single[:, :bits], bitorder="little").tobytes())
@@ -107,7 +108,9 @@ class Encoder:
         codes = coded.indices.to_numpy()
         n = counts[codes]
         upto = np.concatenate([[0], np.cumsum(n)])
-        at = np.repeat(begins[codes] - upto[:-1], n) + np.arange(upto[-1])
+        # An Arrow column holds less than 2^31 bytes, and so fewer ids.
+        at = np.repeat((begins[codes] - upto[:-1]).astype(np.int32), n)
+        at += np.arange(upto[-1], dtype=np.int32)
         return flat[at], np.diff(upto[ends])
 
     def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +141,10 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    space = (data == 32) | (data == 10)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & (data[:-1] > 32) & (data[:-1] < 127)
-    cut[2:-1] |= space[2:] & (data[1:-1] >= 0x80) & (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
-    cut[offsets] = True
-    at = np.flatnonzero(cut).astype(np.int64)
+    space = np.flatnonzero((data == 32) | (data == 10))
+    before, second = data[np.maximum(space - 1, 0)], data[np.maximum(space - 2, 0)]
+    visible = (before > 32) & (before < 127) | (before >= 0x80) & (second >= 0xC3) & (second < 0xE0)
+    at = np.union1d(space[visible], offsets)
     pieces = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data))])
     return data, np.searchsorted(at, offsets), pieces
 
@@ -164,6 +165,7 @@ def encode_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> Data
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread would hold memory of its own
         encoder, part, first = _encoder(definition.value), TaskContext.get().partitionId(), 0
         for k, batch in enumerate(text_slices(batches, size=BLOCK_BYTES)):
             ids, counts = encoder.encode(batch["text"])

@@ -14,7 +14,11 @@ SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in slices of about ``size`` bytes of text."""
+    """The rows of ``batches`` in order, in slices of about ``size`` bytes of text.
+
+    After each slice the task returns freed memory to the system, since Spark
+    keeps its Python workers for later tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // size
@@ -22,6 +26,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
