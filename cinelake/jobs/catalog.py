@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cinelake.operators.quality import check_columns
 from cinelake.plans import catalog as plan
 from cinelake.sources.catalog import export_tables, load_table, replace_table, replace_table_counted
-from cinelake.sources.files import read_csv_inferred, read_csv_report, write_clustered, write_csv
+from cinelake.sources.files import read_csv_inferred, read_csv_report, write_clustered, write_csv, write_parquet
 from cinelake.sources.workspace import run_folder
 
 log = logging.getLogger("cinelake.catalog")
@@ -159,7 +159,9 @@ def catalog_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that repeat a cleaned title, type and year under another show id."""
-    return plan.catalog_title_duplicates(_clean(spark, tables_dir))
+    clean, path = _clean(spark, tables_dir), f"{run_folder(spark, 'catalog_title_duplicates')}/repeated"
+    write_parquet(plan.repeated_titles(clean), path)
+    return plan.catalog_title_duplicates(clean, spark.read.parquet(path))
 
 
 def refresh_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:

@@ -58,7 +58,9 @@ def enrich(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> st
     change when a task is retried; they are staged as Parquet first so the
     batch numbering reads a deterministic input.
     """
-    resolved = resolve_imdb_ids(spark, tables_dir)
+    ids = f"{root}/_staging/ids-{run_date}"
+    write_parquet(resolve_imdb_ids(spark, tables_dir), ids)
+    resolved = spark.read.parquet(ids)
     records = eplan.enrich_records(resolved, load_table(spark, tables_dir, "responses"), run_date)
     staged = f"{root}/_staging/{run_date}"
     write_parquet(records, staged)

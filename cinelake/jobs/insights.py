@@ -125,12 +125,14 @@ def artist_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artist_profession_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crplan.artist_profession_bridge(trusted_movies(spark, tables_dir))
+    return crplan.artist_profession_bridge(mplan.typed_movies(movies_raw(spark, tables_dir)))
 
 
 def known_for_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crplan.known_for_bridge(trusted_movies(spark, tables_dir))
+    rows = mplan.typed_movies(movies_raw(spark, tables_dir))
+    films = _written(spark, crplan.film_ids(rows), f"{run_folder(spark, 'known_for_bridge')}/films")
+    return crplan.known_for_bridge(rows, films)
 
 
 def genre_yearly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crplan.genre_yearly_ratings(trusted_movies(spark, tables_dir))
+    return crplan.genre_yearly_ratings(mplan.typed_movies(movies_raw(spark, tables_dir)))

@@ -85,7 +85,14 @@ def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    source = combined_api_only(spark, tables_dir) if name in ("dim_pais", "dim_diretor", "fact_movie_rating") else combined(spark, tables_dir)
+    if name == "fact_movie_rating":
+        source = combined_api_only(spark, tables_dir)
+    elif name in ("dim_pais", "dim_diretor"):  # repeated records can't change these, nor can they change the genres
+        source = mplan.api_rows(mplan.usable_api_records(api_raw(spark, tables_dir)))
+    elif name == "dim_genero":
+        source = mplan.csv_rows(mplan.typed_movies(movies_raw(spark, tables_dir)))
+    else:
+        source = combined(spark, tables_dir)
     plan_fn = getattr(splan, name)
     return _written(spark, plan_fn(source), f"{run_folder(spark, name)}/refined/{name}")
 
@@ -171,11 +178,13 @@ def combined_zone(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
 
 
 def _base(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """The base view from the trusted API records (written once) and the few
+    """The base view over stored star tables, built from the API records and the few
     film-credit rows that can share an API id; see :func:`splan.rating_star`."""
-    api = _written(spark, trusted_api(spark, tables_dir), f"{run_folder(spark, job)}/trusted/api")
-    csv_side = mplan.csv_rows(mplan.clean_movies_trusted(splan.may_join_api_ids(movies_raw(spark, tables_dir))))
-    return splan.rating_base(splan.rating_star(mplan.api_rows(api), csv_side))
+    root, used = run_folder(spark, job), splan.RATING_SOURCE_COLUMNS
+    api = _written(spark, combined_api_only(spark, tables_dir).select(*used), f"{root}/api")
+    csv_side = mplan.csv_rows(mplan.typed_movies(splan.may_join_api_ids(movies_raw(spark, tables_dir)))).select(*used)
+    star = splan.rating_star(api, csv_side)
+    return splan.rating_base({name: _written(spark, df, f"{root}/refined/{name}") for name, df in star.items()})
 
 
 def rating_base(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +255,7 @@ def refresh_movies(spark: SparkSession, movies_raw_df: DataFrame, api_raw_df: Da
     tables["build_star_schema"] = _count_rows(spark, star_counts, "table_name")
     tables.update(star)
 
-    base = create_view(splan.rating_base(star), "rating_base")
+    base = create_view(_written(spark, splan.rating_base(star), f"{root}/refined/rating_base"), "rating_base")
     tables["rating_base"] = base
     tables["yearly_ratings"] = create_view(splan.yearly_ratings(base), "yearly_ratings")
     tables["director_gender"] = create_view(splan.director_gender(comb), "director_gender")

@@ -69,16 +69,20 @@ def artist_profession_bridge(trusted: DataFrame) -> DataFrame:
     return rows.select("nomeArtista", F.explode("profissao").alias("profession")).distinct()
 
 
-def known_for_bridge(trusted: DataFrame) -> DataFrame:
+def film_ids(trusted: DataFrame) -> DataFrame:
+    """The distinct film ids of the credit data, as title_id."""
+    return trusted.where(q("id").isNotNull()).select(F.col("id").alias("title_id")).distinct()
+
+
+def known_for_bridge(trusted: DataFrame, films: DataFrame) -> DataFrame:
     """Distinct (artist, known-for id) pairs, flagged when the film is in the credit data.
 
-    The flag is a left join against the distinct film ids; adaptive
-    execution splits a hot title (one film known for by many artists).
+    ``films`` holds what :func:`film_ids` returns. Pass a stored copy of it:
+    adaptive execution then splits a title that many artists are known for.
     """
     rows = trusted.where(q("nomeArtista").isNotNull() & q("titulosMaisConhecidos").isNotNull())
     pairs = rows.select("nomeArtista", F.explode("titulosMaisConhecidos").alias("title_id")).distinct()
-    films = trusted.where(q("id").isNotNull()).select(F.col("id").alias("title_id")).distinct().withColumn("title_known", F.lit(True))
-    return pairs.join(films, "title_id", "left").select(
+    return pairs.join(films.withColumn("title_known", F.lit(True)), "title_id", "left").select(
         "nomeArtista", "title_id", F.coalesce(F.col("title_known"), F.lit(False)).alias("title_known")
     )
 

@@ -62,12 +62,12 @@ def resolve_ids(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _endpoint_responses(responses: DataFrame) -> DataFrame:
-    """One row per API film with the (status, body) of each endpoint, pivoted."""
+    """One row per API film, its id as text, with the (status, body) of each endpoint, pivoted."""
     cells = [
         F.max(F.when(F.col("endpoint") == e, F.struct(F.col("http_status").alias("status"), F.col("body").alias("body")))).alias(e)
         for e in ENDPOINTS
     ]
-    return responses.groupBy("tmdb_id").agg(*cells)
+    return responses.groupBy(F.col("tmdb_id").cast("string").alias("film")).agg(*cells)
 
 
 def _endpoint_struct(resp: Column, body_schema, record_schema, resolved: Column, unresolved_erro: Column | None) -> Column:
@@ -90,10 +90,14 @@ def enrich_records(resolved: DataFrame, responses: DataFrame, run_date: str | No
     """One API record per resolved candidate, each endpoint kept or failed alone.
 
     Unresolved ids get ``details.erro = 'TMDB_ID_not_found'`` and NULL
-    credits and keywords. No candidate is lost or repeated.
+    credits and keywords. No candidate is lost or repeated. ``resolved`` is
+    read twice, so it should be a stored table.
     """
-    per_film = _endpoint_responses(responses)
-    joined = resolved.join(per_film, "tmdb_id", "left")
+    asked = resolved.where(F.col("tmdb_id").isNotNull()).select("tmdb_id")
+    per_film = _endpoint_responses(responses.join(asked, "tmdb_id", "left_semi"))
+    # Unresolved ids get keys of their own that no response has; as NULLs they would all meet in one task.
+    film = F.coalesce(F.col("tmdb_id").cast("string"), F.concat(F.lit("unresolved "), F.col("id")))
+    joined = resolved.withColumn("film", film).join(per_film, "film", "left")
     is_resolved = F.col("tmdb_id").isNotNull()
     details = _endpoint_struct(F.col("details"), schemas.DETAILS_BODY, schemas.DETAILS, is_resolved, F.lit(UNRESOLVED))
     credits = _endpoint_struct(F.col("credits"), schemas.CREDITS_BODY, schemas.CREDITS, is_resolved, None)

@@ -61,8 +61,23 @@ def clean_movies_trusted(raw: DataFrame) -> DataFrame:
     are neither trimmed nor filtered. The steps before and after the
     deduplication are each fused into one projection.
     """
-    df = nullify_sentinels(rename_columns(raw, {"tituloPincipal": "tituloPrincipal"}))
-    df = distinct_rows(drop_empty_rows(df))
+    return _typed(distinct_rows(drop_empty_rows(_named(raw))))
+
+
+def typed_movies(raw: DataFrame) -> DataFrame:
+    """The trusted film-credit rows with exact repeats and all-NULL rows left in.
+
+    For results that neither can change: finding them takes every column,
+    while a plan on these rows scans only the columns it uses.
+    """
+    return _typed(_named(raw))
+
+
+def _named(raw: DataFrame) -> DataFrame:
+    return nullify_sentinels(rename_columns(raw, {"tituloPincipal": "tituloPrincipal"}))
+
+
+def _typed(df: DataFrame) -> DataFrame:
     lower_cols = {"genero", "generoArtista", "profissao"}
     trim_cols = {"tituloPrincipal", "tituloOriginal", "nomeArtista", "personagem"}
     split_cols = {"genero", "profissao", "titulosMaisConhecidos"}

@@ -38,10 +38,14 @@ def release_dt(combined: DataFrame) -> F.Column:
 
 
 def dim_movie(combined: DataFrame) -> DataFrame:
-    """One row per combined id with titles and runtime from its smallest row."""
+    """One row per combined id with titles and runtime from its smallest row.
+
+    A film's credit rows mostly repeat its titles; ``distinct`` collapses them
+    by hashing, so that the minimum sorts few rows.
+    """
     films = combined.select(
         F.col("id").alias("movie_id"), "tituloprincipal", "titulooriginal", "tempominutos"
-    )
+    ).distinct()
     return dedupe_by_key(films, ["movie_id"], ["tituloprincipal", "titulooriginal", "tempominutos"])
 
 
@@ -84,7 +88,7 @@ def dim_diretor(combined: DataFrame) -> DataFrame:
         F.col("crew_name").alias("nome_diretor"),
         F.col("crew_gender").alias("gender"),
         F.col("crew_department").alias("known_for_department"),
-    )
+    ).distinct()
     return dedupe_by_key(directors, ["director_id"], ["nome_diretor", "gender", "known_for_department"])
 
 
@@ -128,6 +132,12 @@ def star_schema(combined: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+#: Combined columns that the tables of :func:`rating_star` are built from.
+RATING_SOURCE_COLUMNS = [
+    "id", "tituloprincipal", "titulooriginal", "tempominutos", "release_date", "release_year",
+    "crew", "origin_country", "notamedia", "numerovotos",
+]
+
 API_ID_PATTERN = r"^-?[0-9]+$"
 
 
@@ -171,7 +181,11 @@ RATING_BASE_COLUMNS = [
 
 
 def rating_base(star: dict[str, DataFrame]) -> DataFrame:
-    """The fact joined to film and date (inner) and to director and country (left)."""
+    """The fact joined to film and date (inner) and to director and country (left).
+
+    Pass stored tables: adaptive execution can split a hot film or director
+    only where no join side comes straight from an aggregate on the join key.
+    """
     fact = star["fact_movie_rating"].select("movie_id", "director_id", "date_key", "notamedia", "numerovotos")
     movie = star["dim_movie"].select("movie_id", "tituloprincipal", "titulooriginal")
     dates = star["dim_data"].select("date_key", F.col("ano").alias("ano_lancamento")).where(F.col("date_key").isNotNull())
