@@ -51,15 +51,17 @@ def resolve_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eplan.resolve_ids(candidates(spark, tables_dir), load_table(spark, tables_dir, "id_lookup"))
 
 
-def enrich(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> str:
-    """Assemble one record per candidate and land them as dated JSON batches.
+def enrich(spark: SparkSession, tables_dir: str, root: str, run_date: str, wanted: DataFrame | None = None) -> str:
+    """Assemble one record per id of ``wanted``, or per candidate, and land them as dated JSON batches.
 
     The records come out of joins, whose row order inside a partition can
     change when a task is retried; they are staged as Parquet first so the
     batch numbering reads a deterministic input.
     """
     ids = f"{root}/_staging/ids-{run_date}"
-    write_parquet(resolve_imdb_ids(spark, tables_dir), ids)
+    if wanted is None:
+        wanted = candidates(spark, tables_dir)
+    write_parquet(eplan.resolve_ids(wanted, load_table(spark, tables_dir, "id_lookup")), ids)
     resolved = spark.read.parquet(ids)
     records = eplan.enrich_records(resolved, load_table(spark, tables_dir, "responses"), run_date)
     staged = f"{root}/_staging/{run_date}"

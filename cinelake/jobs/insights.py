@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.catalog import _clean as clean_titles
 from cinelake.jobs.movies import _written, api_raw, movies_raw, trusted_movies
+from cinelake.plans import budgets as bplan
 from cinelake.plans import enrichment as eplan
 from cinelake.plans import movies as mplan
 from cinelake.plans import catalog as cplan
@@ -73,6 +74,11 @@ def rating_by_budget_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iplan.rating_by_budget_band(films(spark, tables_dir))
 
 
+def dim_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget band of each film, with the band's edges."""
+    return bplan.dim_budget(films(spark, tables_dir))
+
+
 def budget_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iplan.budget_vs_rating(films(spark, tables_dir))
 
