@@ -1,8 +1,10 @@
-"""Removing passages that repeat across documents, by runs of consecutive sentences.
+"""Removing passages that repeat across documents, wherever they begin and end.
 
-Every run of a few consecutive sentences is hashed. Runs that occur again
-anywhere are repeats, and the sentences that a repeat covers go, except at the
-first place. A passage is longer than one run, so its runs overlap and cover it.
+A word goes if it lies in a run of a few words that occurs earlier. To compare
+only runs that can occur twice, each run is first represented by the least hash
+of the shorter runs inside it: equal runs have equal representatives, and
+neighbouring runs mostly share theirs. Only runs whose representative occurs at
+several places are then hashed as a whole.
 """
 
 from __future__ import annotations
@@ -13,70 +15,150 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.lines import without_parts
-from cinelake.llm.staging import if_small, staged
+from cinelake.llm.staging import free_name, if_small, staged
 from cinelake.llm.words import mix, text_slices
 
-#: A sentence ends at a sentence mark with white space after it, or at a line feed.
-END = re.compile(r"(?<=[.!?…。！？])\s+|\n\s*")
+WORD = re.compile(r"\S+")
 
+SPANS = "doc_id bigint, at int, n int, h bigint"
 RUNS = "doc_id bigint, at int, h bigint"
+RANGES = "doc_id bigint, ranges array<int>"
 
 
-def sentence_parts(text: str) -> list[str]:
-    """The sentences of ``text``, each with the white space after it."""
-    ends = [m.end() for m in END.finditer(text)]
-    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)]) if b > a]
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts as it is written, and each text's number of words."""
+    found = [WORD.findall(x or "") for x in texts.to_pylist()]
+    flat = [w for words in found for w in words]
+    hashes = pd.util.hash_array(np.array(flat, object), categorize=False) if flat else np.zeros(0, np.uint64)
+    return hashes, np.array([len(words) for words in found], np.int64)
 
 
-def _runs(length: int, min_words: int):
-    """Each run of ``length`` sentences with enough words: its document, first sentence and hash."""
+def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` consecutive words."""
+    size = max(0, len(words) - n + 1)
+    h = np.zeros(size, np.uint64)
+    for k in range(n):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + words[k : k + size]
+    return mix(h)
+
+
+def _places(counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every run inside one text: its text, its first word in the text, and that word among all words."""
+    n = np.maximum(counts - min_words + 1, 0)
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(np.arange(len(counts)), n), at, np.repeat(np.cumsum(counts) - counts, n) + at
+
+
+def _spans(min_words: int):
+    """Neighbouring runs with the same representative: their document, first run, number and the representative."""
+    short = max(1, min_words // 2)
+
+    def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = _words(batch["text"])
+            text, at, begin = _places(counts, min_words)
+            inner = _run_hashes(words, short)
+            size = max(0, len(words) - min_words + 1)
+            least, place = inner[:size].copy(), np.arange(size)
+            for k in range(1, min_words - short + 1):
+                less = np.flatnonzero(inner[k : k + size] < least)
+                least[less], place[less] = inner[less + k], less + k
+            # The first place of the least hash differs between equal runs, also if they overlap.
+            new = np.flatnonzero(np.diff(place[begin], prepend=-1) | (at == 0))
+            n = np.diff(new, append=len(begin))
+            docs = batch["doc_id"].take(pa.array(text[new]))
+            yield pa.RecordBatch.from_arrays(
+                [docs, pa.array(at[new], pa.int32()), pa.array(n, pa.int32()), pa.array(least[begin[new]].view(np.int64))], names=["doc_id", "at", "n", "h"]
+            )
+
+    return spans
+
+
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ``spans`` (at, n) joined where they touch: begin, end, begin, end and so on."""
+    for batch in batches:
+        counts = pc.list_value_length(batch["spans"]).to_numpy(zero_copy_only=False).astype(np.int64)
+        spans = batch["spans"].flatten()
+        row = np.repeat(np.arange(len(counts)) << 32, counts)
+        begin = row + spans.field("at").to_numpy(zero_copy_only=False)
+        order = np.argsort(begin, kind="stable")
+        begin, end = begin[order], np.maximum.accumulate((begin + spans.field("n").to_numpy(zero_copy_only=False))[order])
+        first = np.flatnonzero(np.append(True, begin[1:] > end[:-1]) | np.append(True, begin[1:] >> 32 != begin[:-1] >> 32))
+        last = np.append(first[1:], len(begin)) - 1
+        flat = np.column_stack([begin[first], end[last]]).ravel() & 0xFFFFFFFF
+        offsets = np.append(0, 2 * np.cumsum(np.bincount(begin[first] >> 32, minlength=len(counts))))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))], names=["doc_id", "ranges"])
+
+
+def _runs(min_words: int):
+    """Each run that begins in the ``ranges`` of its text: its document, first word and hash."""
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            parts = [sentence_parts(x or "") for x in batch["text"].to_pylist()]
-            count = np.array([len(p) for p in parts], np.int64)
-            flat = [s.strip() for p in parts for s in p]
-            hashes = pd.util.hash_array(np.array(flat, object), categorize=False) if flat else np.zeros(0, np.uint64)
-            words = np.concatenate([[0], np.cumsum([s.count(" ") + 1 for s in flat], dtype=np.int64)])
-            n = np.maximum(count - length + 1, 0)
-            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            begin = np.repeat(np.cumsum(count) - count, n) + at
-            h = np.zeros(len(begin), np.uint64)
-            for k in range(length):
-                h = mix(h + hashes[begin + k])
-            keep = words[begin + length] - words[begin] >= min_words
-            docs = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), n)
+            words, counts = _words(batch["text"])
+            text, at, begin = _places(counts, min_words)
+            ends = pc.list_value_length(batch["ranges"]).to_numpy(zero_copy_only=False).astype(np.int64)
+            bounds = batch["ranges"].flatten().to_numpy(zero_copy_only=False) + np.repeat(np.cumsum(counts) - counts, ends)
+            keep = np.searchsorted(bounds, begin, side="right") % 2 == 1
+            docs = batch["doc_id"].take(pa.array(text[keep]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[keep], pa.int64()), pa.array(at[keep], pa.int32()), pa.array(h[keep].view(np.int64))], names=["doc_id", "at", "h"]
+                [docs, pa.array(at[keep], pa.int32()), pa.array(_run_hashes(words, min_words)[begin[keep]].view(np.int64))], names=["doc_id", "at", "h"]
             )
 
     return runs
 
 
-def repeated_sentences(docs: DataFrame, length: int = 2, min_words: int = 12) -> DataFrame:
-    """Sentences to remove from ``docs`` (doc_id, text): doc_id and the array ``cuts`` of their numbers from 0.
+def _ranges(spans: DataFrame, step: str) -> DataFrame:
+    """The spans (doc_id, at, n) of each document as stored ranges, marked for broadcast if they are few."""
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
+    return if_small(staged(lists.mapInArrow(_merged, RANGES), step), "1 + size(ranges)")
+
+
+def repeated_words(docs: DataFrame, min_words: int = 12) -> DataFrame:
+    """Words to remove from ``docs`` (doc_id, text): doc_id and the array ``ranges`` of their numbers from 0.
 
-    Sentences are compared without surrounding white space. A sentence goes if
-    it lies in a run of ``length`` sentences, of ``min_words`` words or more in
-    all, that occurs earlier by doc_id and place. Shorter runs coincide by
-    chance and stay. Rows without an id keep all sentences.
+    ``ranges`` holds the first word of a range, the first one after it, and so
+    on. A word goes if it lies in a run of ``min_words`` words that occurs
+    earlier by doc_id and place, whatever white space is between the words.
+    Shorter runs coincide by chance and stay. Rows without an id keep all words.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    runs = staged(rows.mapInArrow(_runs(length, min_words), RUNS), "sentence-runs")
+    spans = staged(rows.mapInArrow(_spans(min_words), SPANS), "word-spans")
+    shared = staged(spans.groupBy("h").count().where("count > 1").select("h"), "shared-spans")
+    maybe = _ranges(spans.join(if_small(shared), "h", "left_semi"), "span-ranges")
+    runs = staged(rows.join(maybe, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_runs(min_words), RUNS), "word-runs")
     again = runs.groupBy("h").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = staged(again.select("h", F.col("first.doc_id").alias("first_doc"), F.col("first.at").alias("first_at")), "repeated-runs")
     later = runs.join(if_small(again), "h").where("doc_id <> first_doc or at <> first_at")
-    covered = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + (length - 1))).alias("at"))
-    return covered.groupBy("doc_id").agg(F.collect_set("at").alias("cuts"))
+    return _ranges(later.select("doc_id", "at", F.lit(min_words).alias("n")), "repeated-words")
 
 
-def dedup_passages(docs: DataFrame, length: int = 2, min_words: int = 12) -> DataFrame:
-    """``docs`` without the sentences that :func:`repeated_sentences` names, and how many each lost in ``removed``.
+def without_words(text: str, ranges: Iterable[int]) -> str:
+    """``text`` without the words in ``ranges`` and the white space after them."""
+    begins = [m.start() for m in WORD.finditer(text)]
+    at = [0, *begins[1:], len(text)]
+    cuts = [0, *(at[k] for k in ranges), len(text)]
+    return "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
-    A document may end up empty but stays; NULL texts stay NULL.
+
+def dedup_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
+    """``docs`` without the words that :func:`repeated_words` names, and how many each lost in ``removed``.
+
+    A document may end up empty but stays; NULL texts stay NULL. ``removed``
+    has underscores in front where ``docs`` has such a column.
     """
-    return without_parts(docs, repeated_sentences(docs, length, min_words), sentence_parts)
+    of_doc, gone, removed = (free_name(docs, x) for x in ("of_doc", "gone", "removed"))
+
+    @F.pandas_udf("string")
+    def rest(text: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([a if a is None or b is None else without_words(a, b) for a, b in zip(text, gone)], dtype=object)
+
+    cuts = repeated_words(docs, min_words).select(F.col("doc_id").alias(of_doc), F.col("ranges").alias(gone))
+    joined = docs.join(cuts, docs["doc_id"] == F.col(of_doc), "left")
+    columns = [rest("text", gone).alias("text") if c == "text" else docs[c] for c in docs.columns]
+    lost = F.aggregate(gone, F.lit(0), lambda total, k: k - total)  # ends less begins
+    return joined.select(*columns, F.coalesce(lost, F.lit(0)).alias(removed))

@@ -1,42 +1,47 @@
 import random
 
-from cinelake.llm.sentences import dedup_passages, repeated_sentences, sentence_parts
+from cinelake.llm.sentences import WORD, dedup_passages, repeated_words
 from tests.llm.corpus import ODD, crowded, frame, words
 
 
-def expected(rows, length, least):
+def expected(rows, least):
+    """Numbers of the words that go, by comparing every run of words in order."""
     seen, out = set(), {}
     for doc, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
-        parts = [p.strip() for p in sentence_parts(text or "")]
-        for k in range(len(parts) - length + 1):
-            run = tuple(parts[k : k + length])
-            if sum(p.count(" ") + 1 for p in run) >= least:
-                if run in seen:
-                    out.setdefault(doc, set()).update(range(k, k + length))
-                seen.add(run)
+        found = WORD.findall(text or "")
+        for k in range(len(found) - least + 1):
+            run = tuple(found[k : k + least])
+            if run in seen:
+                out.setdefault(doc, set()).update(range(k, k + least))
+            seen.add(run)
     return out
 
 
-def test_removed_sentences_match_a_scan_in_order(spark):
+def removed_words(found):
+    return {r.doc_id: {k for a, b in zip(r.ranges[::2], r.ranges[1::2]) for k in range(a, b)} for r in found.collect()}
+
+
+def test_removed_words_match_a_scan_in_order(spark):
     draw = random.Random(11)
-    pool = [" ".join(words(draw, draw.randint(1, 9))) + draw.choice([".", "!", "?"]) for _ in range(25)]
+    pool = [" ".join(words(draw, draw.randint(1, 9))) + draw.choice([".", "!", "?", ""]) for _ in range(25)]
     rows = [(i, draw.choice([" ", "\n", "  "]).join(draw.choice(pool) for _ in range(draw.randint(0, 12)))) for i in range(120)]
-    rows += [(1000 + i, t) for i, t in enumerate(ODD)] + [(2000, "Again. " * 50), (None, rows[3][1])]
-    for length, least in ((2, 12), (3, 5)):
-        found = repeated_sentences(crowded(frame(spark, rows)), length, least)
-        assert {r.doc_id: set(r.cuts) for r in found.collect()} == expected(rows, length, least)
+    rows += [(1000 + i, t) for i, t in enumerate(ODD)] + [(2000, "Again. " * 50), (2001, "to and " * 7), (None, rows[3][1])]
+    for least in (12, 5, 1):
+        assert removed_words(repeated_words(crowded(frame(spark, rows)), least)) == expected(rows, least)
 
 
 def test_a_shared_passage_stays_once(spark):
     passage = " ".join(f"This is sentence number {k} of a passage." for k in range(8))
     rows = [(1, "First. " + passage + " End here."), (2, "Second one " + passage + " Other end."), (3, None), (4, "")]
     docs = crowded(frame(spark, rows))
-    out = {r.doc_id: r.text for r in dedup_passages(docs).collect()}
-    assert out[1] == rows[0][1] and out[3] is None and out[4] == ""
-    assert out[2] == "Second one This is sentence number 0 of a passage. Other end."
+    out = {r.doc_id: (r.text, r._removed) for r in dedup_passages(docs).collect()}
+    assert out == {1: (rows[0][1], 0), 2: ("Second one Other end.", 64), 3: (None, 0), 4: ("", 0)}
     assert dedup_passages(frame(spark, [])).count() == 0
 
 
-def test_parts_make_up_the_text():
-    for text in filter(None, ODD):
-        assert "".join(sentence_parts(text)) == text
+def test_a_passage_inside_long_sentences_goes(spark):
+    passage = " ".join(words(random.Random(5), 60))
+    rows = [(1, f"It says {passage} and ends."), (2, f"Others wrote {passage}, which is copied.")]
+    out = {r.doc_id: r.text for r in dedup_passages(frame(spark, rows)).collect()}
+    last = passage.split()[-1]
+    assert out == {1: rows[0][1], 2: f"Others wrote {last}, which is copied."}
