@@ -10,6 +10,7 @@ several places are then hashed as a whole.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,16 +23,27 @@ from pyspark.sql import functions as F
 from cinelake.llm.staging import free_name, if_small, staged
 from cinelake.llm.words import mix, text_slices
 
-WORD = re.compile(r"\S+")
+#: Scripts without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+_CHARS = "".join(f"{chr(a)}-{chr(b)}" for a, b in UNSPACED)
+_MARKS = "".join(chr(c) for a, b in UNSPACED[:4] for c in range(a, b + 1) if unicodedata.category(chr(c))[0] == "M")
+#: A word is a run of non-space characters; in those scripts, each character with its marks counts as one.
+WORD = re.compile(rf"[^\s{_CHARS}]+|[{_CHARS}][{_MARKS}]*")
+_UNSPACED = re.compile(f"[{_CHARS}]")
 
 SPANS = "doc_id bigint, at int, n int, h bigint"
 RUNS = "doc_id bigint, at int, h bigint"
 RANGES = "doc_id bigint, ranges array<int>"
 
 
+def split_words(text: str) -> list[str]:
+    """All matches of ``WORD``; splitting at white space gives the same, only faster, where all words have spaces."""
+    return WORD.findall(text) if _UNSPACED.search(text) else text.split()
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of all texts as it is written, and each text's number of words."""
-    found = [WORD.findall(x or "") for x in texts.to_pylist()]
+    found = [split_words(x or "") for x in texts.to_pylist()]
     flat = [w for words in found for w in words]
     hashes = pd.util.hash_array(np.array(flat, object), categorize=False) if flat else np.zeros(0, np.uint64)
     return hashes, np.array([len(words) for words in found], np.int64)
@@ -124,6 +136,7 @@ def repeated_words(docs: DataFrame, min_words: int = 12) -> DataFrame:
     ``ranges`` holds the first word of a range, the first one after it, and so
     on. A word goes if it lies in a run of ``min_words`` words that occurs
     earlier by doc_id and place, whatever white space is between the words.
+    Where a script has no spaces between words, characters count as words.
     Shorter runs coincide by chance and stay. Rows without an id keep all words.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")

@@ -45,3 +45,16 @@ def test_a_passage_inside_long_sentences_goes(spark):
     out = {r.doc_id: r.text for r in dedup_passages(frame(spark, rows)).collect()}
     last = passage.split()[-1]
     assert out == {1: rows[0][1], 2: f"Others wrote {last}, which is copied."}
+
+
+def test_passages_of_short_lines_and_of_text_without_spaces_go(spark):
+    draw = random.Random(6)
+    song = "\n".join(" ".join(words(draw, 3)) + "." for _ in range(20))
+    chinese = "".join(chr(draw.randint(0x4E00, 0x9FA0)) for _ in range(60))  # random characters, made up for the test
+    rows = [(1, f"Song:\n{song}\nEnd."), (2, f"Again:\n{song}\nOver."), (3, f"甲{chinese}乙。"), (4, f"丙丁{chinese}戊。")]
+    out = {r.doc_id: r.text for r in dedup_passages(frame(spark, rows)).collect()}
+    assert out == {1: rows[0][1], 2: "Again:\nOver.", 3: rows[2][1], 4: "丙丁戊。"}
+
+
+def test_marks_stay_with_their_character():
+    assert WORD.findall("กี่คน is か\u3099。") == ["กี่", "ค", "น", "is", "か\u3099", "。"]
