@@ -1,18 +1,16 @@
 """Finding benchmark items inside documents, also when slightly changed.
 
-Windows as long as an item slide over each document. A window's fingerprint
-(SimHash of its word pairs) is near an item's if their words agree. The 64 bits
-form four blocks: fingerprints within the radius are near in some block, so a
-table of near block values finds every one of them.
-What is found is compared exactly, by the weighted Jaccard similarity of word
-shingles at every place around the window.
+An item is compared with every window of its own length, by the weighted
+Jaccard similarity of word shingles. A window that is similar enough shares
+most shingles with the item, so it holds one of any few of them: only documents
+that hold one of an item's rarest shingles are compared with it.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,129 +18,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.staging import if_small, staged
-from cinelake.llm.words import mix, shingle_hashes, text_slices, word_hashes
-
-#: Bits in which fingerprints may differ, and in which their first to fourth block may.
-#: Differing by more in every block would take 4 + 3 + 3 + 3 bits, which is beyond the radius.
-RADIUS, BLOCK_RADII = 12, (3, 2, 2, 2)
-#: Window lengths grow by this factor, and windows start every length / STEPS words.
-GROWTH, STEPS = 1.1, 12
-#: Words whose running bit counts a task holds at a time.
-CHUNK = 1 << 15
+from cinelake.llm.words import shingle_hashes, text_slices, word_hashes
+
 #: Text bytes of benchmark items that are searched for in one pass over the documents.
 PASS_BYTES = 8 << 20
 
 HITS = "doc_id bigint, item_id bigint, similarity double, start int, n_words int"
 
 
-def counter_bits(pairs: int) -> int:
-    """Width of a counter that holds up to ``pairs``."""
-    return next(w for w in (8, 16, 32) if pairs < 1 << w)
-
-
-def running_counts(words: np.ndarray, width: int) -> np.ndarray:
-    """How many word pairs before each place have each of the 64 hash bits set.
-
-    Each 64-bit number holds 64 / ``width`` counters, and row k those of the
-    bits k, k + width and so on. Counters overflow into their neighbours, but
-    the difference of two places is right as long as it fits a counter.
-    """
-    h = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
-    upto = np.zeros((width, len(words)), np.uint64)
-    for k in range(width):
-        np.cumsum((h >> np.uint64(k)) & _each(width, 1), out=upto[k, 1:])
-    return upto
-
-
-def _each(width: int, value: int) -> np.uint64:
-    """``value`` in every counter of a number."""
-    return np.uint64(sum(value << at for at in range(0, 64, width)))
+def similarity(a: Counter, b: Counter) -> float:
+    """Weighted Jaccard: each shingle weighs as often as it occurs."""
+    both = (a & b).total()
+    return both / (a.total() + b.total() - both)
 
 
-def _fingerprints(counts: np.ndarray, pairs: int) -> np.ndarray:
-    """Bits that more than half of ``pairs`` word pairs have; ``counts`` is changed."""
-    width = len(counts)
-    top = 1 << (width - 1)
-    counts += _each(width, top - 1 - pairs // 2)  # sets a counter's highest bit if it was above half
-    counts &= _each(width, top)
-    for k in range(width):
-        counts[k] >>= np.uint64(width - 1 - k)
-    return np.bitwise_or.reduce(counts, axis=0)
+def _least_shared(shingles: int, least: float) -> int:
+    """How many of an item's shingles a window shares at least if it is similar enough."""
+    return max(1, math.ceil(least * shingles - 1e-9))
 
 
 class Items:
-    """Items of about one length: their words, fingerprints and near block values."""
-
-    def __init__(self, length: int, items: list[tuple[int, np.ndarray]], shingle: int):
-        self.length, self.step = length, max(1, length // STEPS)
-        self.ids, self.words = [i for i, _ in items], [w for _, w in items]
-        self.shingles = [_counts(w, shingle) for w in self.words]
-        self.prints = np.concatenate([_fingerprints(running_counts(w, counter_bits(len(w)))[:, -1:], len(w) - 1) for w in self.words])
-        self.near = np.zeros((len(BLOCK_RADII), 1 << 16), bool)
-        for k, values in enumerate(self.prints.view(np.uint16).reshape(len(items), -1).T):
-            flips = [sum(1 << b for b in c) for n in range(BLOCK_RADII[k] + 1) for c in combinations(range(16), n)]
-            self.near[k, (values[:, None] ^ np.array(flips, np.uint16)).ravel()] = True
-
-    def close(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, item) of each two fingerprints within the radius."""
-        blocks = prints.view(np.uint16).reshape(-1, len(self.near))
-        maybe = np.flatnonzero(np.logical_or.reduce([near[blocks[:, k]] for k, near in enumerate(self.near)]))
-        found, some = [], prints[maybe]
-        for k, own in enumerate(self.prints):
-            hit = maybe[np.bitwise_count(some ^ own) <= RADIUS]
-            found.append((hit, np.full(len(hit), k)))
-        return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
-
-
-def _counts(words: np.ndarray, shingle: int) -> Counter:
-    return Counter(shingle_hashes(words, np.array([len(words)]), shingle)[0].tolist())
-
-
-def similarity(a: Counter, b: Counter) -> float:
-    """Weighted Jaccard: each shingle weighs as often as it occurs."""
-    both = (a & b).total()
-    return both / (a.total() + b.total() - both)
+    """Benchmark items: their shingles, and which items have a given shingle among their rarest."""
+
+    def __init__(self, ids: list[int], words: np.ndarray, counts: np.ndarray, shingle: int, least: float):
+        values, per = shingle_hashes(words, counts, shingle)
+        known, code, often = np.unique(values, return_inverse=True, return_counts=True)
+        self.ids, self.sizes, self.shingles = [], [], []
+        keys, owners = [], []
+        for item, n, size, end in zip(ids, counts.tolist(), per.tolist(), np.cumsum(per).tolist()):
+            if n < shingle:
+                continue
+            own = code[end - size : end]
+            own = own[np.lexsort((own, often[own]))]
+            # If all of these were missing, too few would be left to share.
+            rare = np.unique(own[: size - _least_shared(size, least) + 1])
+            keys.append(known[rare])
+            owners.append(np.full(len(rare), len(self.ids)))
+            self.ids.append(item)
+            self.sizes.append(n)
+            self.shingles.append(values[end - size : end])
+        keys, owners = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
+        order = np.argsort(keys, kind="stable")
+        self.owners = owners[order]
+        self.keys, self.begins = np.unique(keys[order], return_index=True)
+        self.ends = np.append(self.begins[1:], len(keys))
+
+    def candidates(self, values: np.ndarray, texts: np.ndarray) -> list[tuple[int, int]]:
+        """Each (text, item) where the text has one of the item's rarest shingles."""
+        at = np.minimum(np.searchsorted(self.keys, values), len(self.keys) - 1)
+        hit = np.flatnonzero(self.keys[at] == values)
+        met = np.unique(np.column_stack([texts[hit], at[hit]]), axis=0)
+        return sorted({(text, item) for text, key in met.tolist() for item in self.owners[self.begins[key] : self.ends[key]].tolist()})
+
+
+def _best_place(own: np.ndarray, values: np.ndarray, least: float) -> tuple[float, int]:
+    """The greatest similarity of an item's shingles to a window of as many, and the first place that has it.
+
+    A text with fewer shingles is one window.
+    """
+    size = min(len(own), len(values))
+    upto = np.append(0, np.cumsum(np.isin(values, own)))
+    places = np.flatnonzero(upto[size:] - upto[:-size] >= _least_shared(len(own), least))
+    item = Counter(own.tolist())
+    best = max(((similarity(item, Counter(values[p : p + size].tolist())), -p) for p in places.tolist()), default=(0.0, 0))
+    return best[0], -best[1]
 
 
-def _search(groups: list[Items], words: np.ndarray, counts: np.ndarray, shingle: int, least: float) -> Iterator[tuple[int, int, float, int, int]]:
+def _search(items: Items, words: np.ndarray, counts: np.ndarray, shingle: int, least: float) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, similarity, start, words) of the best place of each item in each text."""
-    ends = np.cumsum(counts)
-    near: dict[tuple[int, int], set[int]] = {}
-    which: dict[int, np.ndarray] = {}
-    longest = max(g.length for g in groups)
-    width = counter_bits(longest)
-    left = np.repeat(ends, counts) - np.arange(len(words))  # words from each place to the end of its text
-    for a in range(0, len(words), CHUNK):
-        part = words[a : a + CHUNK + longest]
-        if len(part) < 2:
-            continue
-        upto = running_counts(part, width)
-        for g in groups:
-            last = min(CHUNK, len(part) - g.length + 1)
-            if last <= 0:
-                continue
-            starts = np.arange(0, last, g.step)
-            tail = ends - counts + np.maximum(counts - g.length, 0) - a  # each text's last window
-            tail = tail[(counts >= g.length) & (tail >= 0) & (tail < last)]
-            inside = left[a : a + last : g.step] >= g.length
-            regular = _fingerprints(upto[:, g.length - 1 : g.length - 1 + last : g.step] - upto[:, : last : g.step], g.length - 1)
-            prints = np.concatenate([regular[inside], _fingerprints(upto[:, tail + g.length - 1] - upto[:, tail], g.length - 1)])
-            starts = np.concatenate([starts[inside], tail])
-            for window, item in zip(*(x.tolist() for x in g.close(prints))):
-                at = a + int(starts[window])
-                doc, key = int(np.searchsorted(ends, at, side="right")), g.ids[item]
-                slack = g.step + len(g.words[item]) - g.length + 2
-                near.setdefault((doc, key), set()).update(range(at - slack, at + slack + 1))
-                which[key] = (g, item)
-    # Windows lie inside one text, so shingles across two texts are never used.
-    runs = shingle_hashes(words, np.array([len(words)]), shingle)[0] if near else words
-    for (doc, key), places in near.items():
-        g, item = which[key]
-        begin, end, n = int(ends[doc] - counts[doc]), int(ends[doc]), len(g.words[item])
-        places = {min(max(p, begin), max(begin, end - n)) for p in places}
-        best = max((similarity(g.shingles[item], Counter(runs[p : min(p + n, end) - shingle + 1].tolist())), -p) for p in places)
-        if best[0] >= least:
-            yield doc, key, best[0], -best[1] - begin, n
+    values, per = shingle_hashes(words, counts, shingle)
+    ends = np.cumsum(per)
+    for text, item in items.candidates(values, np.repeat(np.arange(len(per)), per)):
+        found, start = _best_place(items.shingles[item], values[ends[text] - per[text] : ends[text]], least)
+        if found >= least:
+            yield text, items.ids[item], found, start, min(items.sizes[item], int(counts[text]))
 
 
 def _passes(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -154,23 +103,12 @@ def _passes(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).toArrow()
 
 
-def _groups(items: pa.Table, shingle: int) -> list[Items]:
-    words, counts = word_hashes(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
-    ends = np.cumsum(counts)
-    by_length: dict[int, list] = {}
-    for item, n, end in zip(items["item_id"].to_pylist(), counts.tolist(), ends.tolist()):
-        if n >= shingle:
-            length = int(shingle * GROWTH ** int(np.log(n / shingle) / np.log(GROWTH) + 1e-9))
-            by_length.setdefault(length, []).append((item, words[end - n : end]))
-    return [Items(length, found, shingle) for length, found in sorted(by_length.items())]
-
-
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, shingle: int = 5) -> DataFrame:
     """Benchmark items (item_id, text) in ``docs`` (doc_id, text), one row per document and item.
 
     Returns doc_id, item_id, similarity (``least`` or more), and where the
-    most similar window starts and how long it is, in words. Case and
-    punctuation don't count. Items of fewer than ``shingle`` words are too
+    most similar window starts and how long it is, in words. A document
+    shorter than an item is one window. Case and punctuation don't count. Items of fewer than ``shingle`` words are too
     short to tell and match nothing; so do NULL and empty texts. Rows that
     repeat an id each give their own rows, without an id too. A large
     benchmark is searched for in several passes over the documents.
@@ -178,10 +116,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, sh
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = rows.sparkSession.createDataFrame([], HITS)
     for items in _passes(benchmark):
-        groups = _groups(items, shingle)
-        if not groups:
+        texts = items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string())
+        searched = Items(items["item_id"].to_pylist(), *word_hashes(texts), shingle, least)
+        if not searched.ids:
             continue
-        shared = rows.sparkSession.sparkContext.broadcast(groups)
+        shared = rows.sparkSession.sparkContext.broadcast(searched)
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):

@@ -43,6 +43,17 @@ def test_planted_items_are_found(spark, case):
             assert " ".join(rows[doc][1].split()[r.start : r.start + r.n_words]).lower().rstrip("!") == items[item][1]
 
 
+def test_every_place_and_short_documents_are_compared(spark):
+    draw = random.Random(13)
+    items = [(k, " ".join(words(draw, 6 if k < 150 else 54))) for k in range(200)]
+    rows = [(k, " ".join(words(draw, draw.randint(0, 40)) + [text] + words(draw, draw.randint(0, 40)))) for k, text in items[:150]]
+    rows += [(k, " ".join(text.split()[:45])) for k, text in items[150:]]
+    found = {(r.doc_id, r.item_id): r for r in find_benchmark(frame(spark, rows), frame(spark, items, ITEMS)).collect()}
+    assert set(found) == {(k, k) for k, _ in items}
+    assert all(r.similarity == (1.0 if k < 150 else 41 / 50) for (k, _), r in found.items())
+    assert (found[199, 199].start, found[199, 199].n_words) == (0, 45)
+
+
 def test_clean_documents_stay(spark, case):
     rows, items, want = case
     docs = crowded(frame(spark, rows + [(None, "no id"), (None, None)]))
