@@ -31,7 +31,7 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 def _lines(min_chars: int):
-    """Every line long enough to compare, with a hash of it and of its halves.
+    """Every line that isn't blank, with a hash of it and, from ``min_chars`` characters, of its halves.
 
     Of two lines within one edit, the shorter with m characters, either the
     first m // 2 or the last m // 2 characters agree. A line may be the shorter
@@ -44,19 +44,21 @@ def _lines(min_chars: int):
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 for k, line in enumerate((text or "").split("\n")):
                     line = line.strip()
-                    if len(line) >= min_chars:
+                    if line:
                         docs.append(doc)
                         numbers.append(k)
                         found.append(line)
-            size = np.array([len(x) for x in found], np.uint64)
+            long = [x for x in found if len(x) >= min_chars]
+            size = np.array([len(x) for x in long], np.uint64)
             halves = []
             for less in (0, 1):
                 m = size - np.uint64(less)
                 half = (m // np.uint64(2)).tolist()
-                halves.append(mix(_hashes([x[:n] for x, n in zip(found, half)]) + m))
-                halves.append(mix(_hashes([x[-n:] for x, n in zip(found, half)]) ^ mix(m)))
-            flat = np.column_stack(halves).view(np.int64).ravel() if found else np.zeros(0, np.int64)
-            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * 4, pa.int32()), pa.array(flat))
+                halves.append(mix(_hashes([x[:n] for x, n in zip(long, half)]) + m))
+                halves.append(mix(_hashes([x[-n:] for x, n in zip(long, half)]) ^ mix(m)))
+            flat = np.column_stack(halves).view(np.int64).ravel() if long else np.zeros(0, np.int64)
+            ends = np.cumsum([0, *(4 * (len(x) >= min_chars) for x in found)])
+            keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(_hashes(found).view(np.int64)), keys], names=["doc_id", "line", "h", "halves"]
             )
@@ -112,10 +114,11 @@ def _near_earlier(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataF
 def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Lines to remove from ``docs`` (doc_id, text): doc_id and the array ``cuts`` of their numbers from 0.
 
-    Lines are compared without surrounding white space; those of fewer than
-    ``min_chars`` characters (at least 2) always stay. A line goes if an equal
-    one, or one within one inserted, deleted or replaced character, comes
-    earlier by doc_id and line number. Rows without an id keep all lines.
+    Lines are compared without surrounding white space; blank ones always stay.
+    A line goes if an equal one comes earlier by doc_id and line number, or one
+    within one inserted, deleted or replaced character, where both have
+    ``min_chars`` characters (at least 2) or more: among shorter lines, one
+    character often makes another word. Rows without an id keep all lines.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     lines = staged(rows.mapInArrow(_lines(max(2, min_chars)), LINES), "lines")

@@ -14,10 +14,10 @@ def within_one(a, b):
 
 
 def expected(rows, least):
-    lines = sorted((d, k, x.strip()) for d, t in rows for k, x in enumerate((t or "").split("\n")) if len(x.strip()) >= least)
+    lines = sorted((d, k, x.strip()) for d, t in rows for k, x in enumerate((t or "").split("\n")) if x.strip())
     out = {}
     for i, (d, k, x) in enumerate(lines):
-        if any(within_one(x, y) for _, _, y in lines[:i]):
+        if any(x == y or min(len(x), len(y)) >= least and within_one(x, y) for _, _, y in lines[:i]):
             out.setdefault(d, set()).add(k)
     return out
 
@@ -47,6 +47,11 @@ def test_removed_lines_match_all_pairs(spark):
         assert got[doc] == (None if text is None else "".join(x for k, x in enumerate(parts) if k not in gone), len(gone))
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Read more\n\nHome"), (2, "Read more\n\nHomes\n Home")]
+    assert {r.doc_id: r.text for r in dedup_lines(frame(spark, rows)).collect()} == {1: rows[0][1], 2: "\nHomes\n"}
+
+
 def test_missing_ids_and_no_rows(spark):
     line = "a line that is long enough"
     out = dedup_lines(frame(spark, [(None, line), (2, line), (1, line + "\n" + line), (None, None)]))
