@@ -102,7 +102,7 @@ def _buckets(reps: DataFrame, join: ChosenPath) -> DataFrame:
     first_keys = reps.select("doc_id", "n_shingles", F.posexplode("level0").alias("run", "keys"))
     member = staged(first_keys.select("doc_id", "n_shingles", "run", F.explode("keys").alias("bucket")), "path-buckets-0")
     sizes = _sizes(member, "path-sizes-0")
-    leaves = member.join(sizes.where(F.col("n") <= join.small), key)
+    leaves = member.join(sizes if join.levels == 1 else sizes.where(F.col("n") <= join.small), key)
     for level in range(1, join.levels):
         large = sizes.where(F.col("n") > join.small)
         if large.isEmpty():

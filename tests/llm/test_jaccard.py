@@ -34,7 +34,7 @@ def expected(rows, threshold):
     return sorted(out)
 
 
-@pytest.mark.parametrize("join", [ChosenPath(recall=0.9999), ChosenPath(recall=0.9999, small=4, block=6)])
+@pytest.mark.parametrize("join", [ChosenPath(recall=0.9999), ChosenPath(recall=0.9999, small=4, block=6), ChosenPath(recall=0.9999, levels=1, small=4)])
 def test_groups_and_links_match_all_pairs(spark, join):
     draw = random.Random(8)
     common = " ".join(words(draw, 30))  # a passage that unlike texts share
