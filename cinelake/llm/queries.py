@@ -18,6 +18,7 @@ from cinelake.llm.jaccard import similar_texts
 from cinelake.llm.lines import dedup_lines
 from cinelake.llm.mixing import mix_plan
 from cinelake.llm.quality import quality_scores
+from cinelake.llm.repeats import dedup_bytes
 from cinelake.llm.sentences import dedup_passages
 from cinelake.llm.sharding import assign_shards
 from cinelake.llm.token_ids import document_index, write_token_ids
@@ -81,3 +82,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of sources weighted 5, 2, 1 in turn takes of each document."""
     plan = mix_plan(_table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 100 bytes that start earlier in the corpus."""
+    kept = dedup_bytes(_table(spark, tables_dir, "documents"))
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.size("ranges") / 2, F.lit(0)).cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
