@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.collocations import collocations
 from cinelake.llm.contamination import find_benchmark
 from cinelake.llm.conversations import render_chats
 from cinelake.llm.exact import exact_copies
@@ -94,3 +95,8 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
         F.coalesce(F.size("ranges") / 2, F.lit(0)).cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return collocations(_table(spark, tables_dir, "documents"))

@@ -25,33 +25,25 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.key_filter import KeyFilter
 from cinelake.llm.staging import if_small, staged
+from cinelake.llm.stretches import cut_out, stretch_hashes, text_bytes
 from cinelake.llm.words import mix, text_slices
 
-#: Two multipliers, so that triggers and phrases have hashes of their own.
-STEPS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-BYTES = [mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(s)) for s in STEPS]
+#: The triggers' multiplier; phrases have hashes of another kind, so that both together tell strings apart.
+STEP = 0x9E3779B97F4A7C15
+BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(STEP))
 
-PHRASES = "trigger bigint, phrase bigint, doc_id bigint, version bigint, at int, n int"
-PLACE = ["doc_id", "version", "at"]
-
-
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, and the offset of each text and of the end; NULL counts as empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data, offsets - offsets[0]
+PHRASES = "trigger bigint, phrase bigint, doc_id bigint, version bigint, at int, n int, again boolean"
 
 
 def _rolling(data: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` consecutive bytes, from hashes of runs of doubled length."""
-    single = run = BYTES[0][data]
+    single = run = BYTES[data]
     length = 1
     for bit in bin(n)[3:]:
-        run = run[: len(run) - length] * np.uint64(pow(STEPS[0], length, 2**64)) + run[length:]
+        run = run[: len(run) - length] * np.uint64(pow(STEP, length, 2**64)) + run[length:]
         length *= 2
         if bit == "1":
-            run = run[:-1] * np.uint64(STEPS[0]) + single[length:]
+            run = run[:-1] * np.uint64(STEP) + single[length:]
             length += 1
     return mix(run)
 
@@ -87,39 +79,35 @@ def parse(data: np.ndarray, offsets: np.ndarray, gram: int, size: int) -> tuple[
     begin = np.flatnonzero(new)
     upto = np.append(0, np.cumsum(inside))
     n = np.diff(np.append(upto[begin], upto[-1]))
-    powers, back = (np.cumprod(np.append(np.uint64(1), np.full(len(data) - 1, np.uint64(x)))) for x in (STEPS[1], pow(STEPS[1], -1, 2**64)))
-    sums = np.append(np.uint64(0), np.cumsum(BYTES[1][data] * powers))
-    whole = (sums[begin + n + size - 1] - sums[begin]) * back[begin]
-    return begin, n, mix(least[begin] + np.uint64(1)), mix(whole)
-
-
-def _cut_out(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The given stretches of ``data`` one after the other, and their offsets."""
-    offsets = np.append(0, np.cumsum(length))
-    return data[np.repeat(begin - offsets[:-1], length) + np.arange(offsets[-1])], offsets
+    return begin, n, mix(least[begin] + np.uint64(1)), stretch_hashes(data, begin, begin + n + size - 1)
 
 
 def _phrases(gram: int, size: int, known: KeyFilter | None, ranges: bool):
-    """Phrases of whole texts, or of their ``ranges`` of strings, whose triggers may be ``known``."""
+    """Phrases of whole texts, or of their ``ranges`` of strings, whose triggers may be ``known``.
+
+    ``again`` marks those that their own text already has.
+    """
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            data, offsets = _bytes(batch["text"])
+            data, offsets = text_bytes(batch["text"])
             row, base = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             if ranges:
                 ends = pc.list_value_length(batch["ranges"]).to_numpy(zero_copy_only=False).astype(np.int64) // 2
                 bounds = batch["ranges"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 2)
                 row, base = np.repeat(row, ends), bounds[:, 0]
-                data, offsets = _cut_out(data, offsets[row] + base, bounds[:, 1] - base)
+                data, offsets = cut_out(data, offsets[row] + base, offsets[row] + bounds[:, 1] + size - 1)
             begin, n, trigger, phrase = parse(data, offsets, gram, size)
             if known:
                 keep = known.may_hold(trigger)
                 begin, n, trigger, phrase = begin[keep], n[keep], trigger[keep], phrase[keep]
             text = np.searchsorted(offsets, begin, side="right") - 1
+            again = np.ones(len(begin), bool)
+            again[np.unique(mix(trigger + row[text].astype(np.uint64)) ^ phrase, return_index=True)[1]] = False
             owner, at = pa.array(row[text]), (base[text] + begin - offsets[text]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), batch["doc_id"].take(owner), batch["version"].take(owner), pa.array(at), pa.array(n.astype(np.int32))],
-                names=["trigger", "phrase", *PLACE, "n"],
+                [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), batch["doc_id"].take(owner), batch["version"].take(owner), pa.array(at), pa.array(n.astype(np.int32)), pa.array(again)],
+                names=["trigger", "phrase", "doc_id", "version", "at", "n", "again"],
             )
 
     return phrases
@@ -130,7 +118,7 @@ def _triggers(gram: int, size: int):
 
     def triggers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, n = np.unique(parse(*_bytes(batch["text"]), gram, size)[2].view(np.int64), return_counts=True)
+            found, n = np.unique(parse(*text_bytes(batch["text"]), gram, size)[2].view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["trigger", "n"])
 
     return triggers
@@ -160,30 +148,28 @@ def repeated_bytes(docs: DataFrame, size: int = 100, grams: tuple[int, ...] = (3
 
     ``ranges`` holds the first byte of a range, the first one after it, and so
     on, counted from 0 in the UTF-8 text. A byte goes if it lies in a string of
-    ``size`` bytes that also starts earlier, by doc_id and place. ``version``
-    is the text's hash: rows that share an id but not the text are compared in
-    its order, and rows that repeat both count as one document. Rows without an
-    id aren't compared. ``grams`` are the lengths of the triggers before the last.
+    ``size`` bytes that also starts in a document with a smaller id, or earlier
+    in the same text. ``version`` is the text's hash: of rows that share an id,
+    none removes anything from another. Rows without an id aren't compared.
+    ``grams`` are the lengths of the triggers before the last.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text").where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= size)
     )
     counted = rows.mapInArrow(_triggers(grams[0], size), "trigger bigint, n bigint").groupBy("trigger").agg(F.sum("n").alias("n"))
     known, todo, gone = KeyFilter(counted.where("n > 1"), "trigger"), rows, []
-    length = (F.col("n") + (size - 1)).alias("length")
     for gram in (*grams, size):
         found = staged(todo.mapInArrow(_phrases(gram, size, known, todo is not rows), PHRASES), f"phrases-{gram}")
-        dictionary = found.groupBy("trigger", "phrase").agg(F.min(F.struct(*PLACE, "n")).alias("first"), F.count("*").alias("places"))
-        dictionary = staged(dictionary, f"dictionary-{gram}")
-        copied = dictionary.where("places > 1").select("trigger", "phrase", "first")
-        same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"first.{c}") for c in PLACE])
-        later = found.join(if_small(copied, "5"), ["trigger", "phrase"]).where(~same)
-        gone.append(later.select("doc_id", "version", "at", length))
+        dictionary = staged(found.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), f"dictionary-{gram}")
+        forks = dictionary.groupBy("trigger").count().where("count > 1").select("trigger", F.lit(True).alias("fork"))
+        entries = dictionary.join(if_small(staged(forks, f"forks-{gram}")), "trigger", "left").where("fork or first < last")
+        later = (F.col("again") | (F.col("doc_id") > F.coalesce("first", "doc_id"))).alias("later")
+        decided = found.join(entries, ["trigger", "phrase"], "left").select("doc_id", "version", "at", "n", "fork", later)
+        decided = staged(decided.where("later or fork"), f"strings-{gram}")
+        gone.append(decided.where("later").select("doc_id", "version", "at", (F.col("n") + (size - 1)).alias("length")))
         if gram < size:
-            forks = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-            split = dictionary.join(if_small(staged(forks, f"forks-{gram}")), "trigger", "left_semi").select("first.*")
-            todo = rows.join(_ranges(split.select("doc_id", "version", "at", length), f"open-{gram}"), ["doc_id", "version"])
-            known = None
+            split = decided.where("not later").select("doc_id", "version", "at", F.col("n").alias("length"))
+            todo, known = rows.join(_ranges(split, f"open-{gram}"), ["doc_id", "version"]), None
     return _ranges(reduce(DataFrame.unionAll, gone), "repeated-bytes")
 
 
