@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.key_filter import KeyFilter
-from cinelake.llm.staging import if_small, staged
+from cinelake.llm.staging import staged
 from cinelake.llm.stretches import cut_out, stretch_hashes, text_bytes
 from cinelake.llm.words import mix, text_slices
 
@@ -138,9 +138,9 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ranges(spans: DataFrame, step: str) -> DataFrame:
-    """The bytes in ``spans`` (at, length) of each text as stored ranges, marked for broadcast if they are few."""
+    """The bytes in ``spans`` (at, length) of each text as stored ranges."""
     lists = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "length")).alias("spans"))
-    return if_small(staged(lists.mapInArrow(_merged, "doc_id bigint, version bigint, ranges array<int>"), step), "2 + size(ranges)")
+    return staged(lists.mapInArrow(_merged, "doc_id bigint, version bigint, ranges array<int>"), step)
 
 
 def repeated_bytes(docs: DataFrame, size: int = 100, grams: tuple[int, ...] = (32, 84)) -> DataFrame:
@@ -162,7 +162,7 @@ def repeated_bytes(docs: DataFrame, size: int = 100, grams: tuple[int, ...] = (3
         found = staged(todo.mapInArrow(_phrases(gram, size, known, todo is not rows), PHRASES), f"phrases-{gram}")
         dictionary = staged(found.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), f"dictionary-{gram}")
         forks = dictionary.groupBy("trigger").count().where("count > 1").select("trigger", F.lit(True).alias("fork"))
-        entries = dictionary.join(if_small(staged(forks, f"forks-{gram}")), "trigger", "left").where("fork or first < last")
+        entries = dictionary.join(forks, "trigger", "left").where("fork or first < last")
         later = (F.col("again") | (F.col("doc_id") > F.coalesce("first", "doc_id"))).alias("later")
         decided = found.join(entries, ["trigger", "phrase"], "left").select("doc_id", "version", "at", "n", "fork", later)
         decided = staged(decided.where("later or fork"), f"strings-{gram}")
