@@ -6,7 +6,8 @@ chunk goes on for a few words into the next one, so that every phrase lies
 whole in the chunk in which it starts, and is counted there alone. All later
 passes count inside the dictionary of different chunks, weighted by how often
 the parse has them. Longer phrases are only counted where the shorter ones
-inside them are frequent.
+inside them are frequent. Phrases are counted by 64-bit hashes, and the text of
+each frequent one is then read from one chunk that has it.
 """
 
 from __future__ import annotations
@@ -111,62 +112,64 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[order[new]], order[new], np.add.reduceat(weights[order], new) if len(new) else weights[:0]
 
 
-def _hash_counts(sizes: tuple[int, ...], part: int, known: KeyFilter | None):
-    """Weighted counts of hashed phrases of the given ``sizes``."""
+def _counts(sizes: tuple[int, ...], part: int, known: KeyFilter | None):
+    """Weighted counts of hashed phrases of the given ``sizes``, and a chunk that has each."""
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, "chunk", COUNT_BYTES):
-            phrases = Phrases(batch)
+            phrases, chunk = Phrases(batch), batch["id"].to_numpy()
             for n in sizes:
                 at = phrases.frequent(n, part, known) if known else np.flatnonzero(phrases.starts(n))
-                keys, _, total = _summed(phrases.hashes(n)[at], phrases.weight[at])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total)], names=["h", "n"])
+                keys, first, total = _summed(phrases.hashes(n)[at], phrases.weight[at])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total), pa.array(chunk[phrases.words.text[at[first]]])], names=["h", "n", "id"])
 
     return counts
 
 
-def _phrase_counts(pairs: KeyFilter, triples: KeyFilter):
-    """Weighted counts of phrases as text; the empty phrase counts all words of its language."""
-
-    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, "chunk", COUNT_BYTES):
-            phrases = Phrases(batch)
-            words, lang = phrases.words, phrases.lang.indices.to_numpy()
-            total = np.bincount(lang, batch["own"].to_numpy() * batch["n"].to_numpy(), len(phrases.lang.dictionary)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([phrases.lang.dictionary, pa.array([""] * len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names=["lang", "phrase", "words", "n"])
-            for n in range(1, LONGEST + 1):
-                at = phrases.frequent(n, min(n, 3), triples if n >= 3 else pairs)
-                _, first, total = _summed(phrases.hashes(n)[at], phrases.weight[at])
-                at = at[first]
-                text = pc.replace_substring_regex(strings(words.data, words.begin[at], words.end[at + n - 1]), "[ \t]+", " ")
-                names = phrases.lang.dictionary.take(pa.array(lang[words.text[at]]))
-                yield pa.RecordBatch.from_arrays([names, text, pa.array(np.full(len(at), n, np.int32)), pa.array(total)], names=["lang", "phrase", "words", "n"])
-
-    return counts
-
-
-def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
-    """Stored counts of the phrases of ``docs`` (lang, text): lang, phrase, words, n.
+def _spelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the phrases ``found`` (h, n) in each chunk."""
+    for batch in text_slices(batches, "chunk"):
+        phrases = Phrases(batch)
+        words, found = phrases.words, batch["found"].flatten()
+        owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), pc.list_value_length(batch["found"]).to_numpy())
+        wanted = mix(found.field("h").to_numpy().view(np.uint64) + owner)
+        order = np.argsort(wanted)
+        for n in range(1, LONGEST + 1):
+            at = np.flatnonzero(phrases.starts(n))
+            keys, first = np.unique(mix(phrases.hashes(n)[at] + words.text[at].astype(np.uint64)), return_index=True)
+            place = np.minimum(np.searchsorted(wanted, keys, sorter=order), len(order) - 1)
+            hit = wanted[order[place]] == keys
+            at, row = at[first[hit]], order[place[hit]]
+            text = pc.replace_substring_regex(strings(words.data, words.begin[at], words.end[at + n - 1]), "[ \t]+", " ")
+            yield pa.RecordBatch.from_arrays(
+                [batch["lang"].take(pa.array(words.text[at])), text, pa.array(np.full(len(at), n, np.int32)), found.field("n").take(pa.array(row))], names=["lang", "phrase", "words", "n"]
+            )
+
+
+def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Stored counts of the phrases of ``docs`` (lang, text): lang, phrase, words, n; and the number of words of each lang.
 
     Texts are split at ``.,;:!?`` and line ends into pieces and these at spaces
     and tabs into words, with A-Z in lower case. A phrase is up to five words
     of one piece, joined by spaces, that occur together at least ``least`` times
-    in their language, overlaps included. The empty phrase has the number of all
-    words. NULL in ``lang`` is ``und``; NULL texts have no words.
+    in their language, overlaps included. NULL in ``lang`` is ``und``; NULL texts
+    have no words.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = rows.mapInArrow(_chunks, CHUNKS).groupBy("lang", "chunk", "own").agg(F.count("*").alias("n"))
-    chunks = staged(chunks, "chunks")
+    chunks = staged(chunks.withColumn("id", F.monotonically_increasing_id()), "chunks")
 
-    def known(*args) -> KeyFilter:
-        counts = chunks.mapInArrow(_hash_counts(*args), "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
-        return KeyFilter(counts.where(F.col("n") >= least), "h")
+    def frequent(*args) -> DataFrame:
+        counts = chunks.mapInArrow(_counts(*args), "h bigint, n bigint, id bigint").groupBy("h").agg(F.sum("n").alias("n"), F.min("id").alias("id"))
+        return staged(counts.where(F.col("n") >= least), "frequent-phrases")
 
-    pairs = known((1, 2), 1, None)
-    triples = known((3,), 2, pairs)
-    counts = chunks.mapInArrow(_phrase_counts(pairs, triples), "lang string, phrase string, words int, n bigint")
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return staged(counts.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
+    pairs = frequent((1, 2), 1, None)
+    triples = frequent((3,), 2, KeyFilter(pairs, "h"))
+    longer = frequent((4, 5), 3, KeyFilter(triples, "h"))
+    found = pairs.union(triples).union(longer).groupBy("id").agg(F.collect_list(F.struct("h", "n")).alias("found"))
+    spelled = chunks.join(found, "id").mapInArrow(_spelled, "lang string, phrase string, words int, n bigint")
+    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("all"))
+    return staged(spelled, "phrase-counts"), staged(totals, "word-totals")
 
 
 def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:
@@ -178,8 +181,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     one goes. Returns lang, rank, phrase, a, l, r, n and score, by score, then a,
     then phrase. See :func:`phrase_counts` for words and missing values.
     """
-    counts = phrase_counts(docs, least)
-    totals = counts.where("words = 0").select("lang", F.col("n").alias("all"))
+    counts, totals = phrase_counts(docs, least)
     phrases = counts.where("words > 1")
     longer = counts.where("words > 2").select(
         "lang",
