@@ -35,8 +35,8 @@ def parse_month_name_date(c: Column | str, lenient: bool = False) -> Column:
     if lenient:
         t = F.trim(c)
         c = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
-    # Text that doesn't match stays as it is and fails to parse.
-    return F.try_to_date(F.regexp_replace(c, MONTH_NAME_DATE_PATTERN, "$1/$2/$3"), "MMM/d/yyyy")
+    parts = F.regexp_replace(c, MONTH_NAME_DATE_PATTERN, "$1/$2/$3")
+    return F.when(c.rlike(MONTH_NAME_DATE_PATTERN), F.try_to_date(parts, "MMM/d/yyyy"))
 
 
 def date_or_year(date_text: Column | str, year: Column | str) -> Column:

@@ -74,9 +74,9 @@ def rating_by_budget_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iplan.rating_by_budget_band(films(spark, tables_dir))
 
 
-def dim_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Budget band of each film, with the band's edges."""
-    return bplan.dim_budget(films(spark, tables_dir))
+def budget_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget band of every film, written as Parquet."""
+    return _written(spark, bplan.budget_dimension(films(spark, tables_dir)), f"{run_folder(spark, 'budget_dimension')}/refined/dim_budget")
 
 
 def budget_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from cinelake.plans import star as splan
 from cinelake.sources import schemas
 from cinelake.sources.catalog import create_view, load_table, table_path
 from cinelake.sources.files import write_dated_partition, write_parquet, write_parquet_counted
+from cinelake.sources.records import read_delimited_quoted, read_json_any_layout
 from cinelake.sources.workspace import run_folder
 
 log = logging.getLogger("cinelake.movies")
@@ -83,6 +84,17 @@ def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'combine_sources')}/combined"
     return _written(spark, combined(spark, tables_dir), path)
 
+def refresh_from_files(spark: SparkSession, movies_path: str, api_path: str, root: str) -> DataFrame:
+    """Build the trusted and combined tables below ``root`` from landed files, and return the combined one.
+
+    ``movies_path`` holds delimited film credits, ``api_path`` JSON records in
+    folders by load day, in any mix of layouts. A rerun replaces the outputs.
+    """
+    movies = _written(spark, mplan.clean_movies_trusted(read_delimited_quoted(spark, movies_path)), f"{root}/trusted/movies")
+    write_dated_partition(mplan.clean_api_trusted(read_json_any_layout(spark, api_path, schemas.API_RECORD)), f"{root}/trusted/api", cluster=True)
+    api = spark.read.schema(schemas.API_RECORD).parquet(f"{root}/trusted/api")
+    return _written(spark, mplan.combine_sources(api, movies), f"{root}/combined")
+
 
 def _star_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name == "fact_movie_rating":

@@ -34,6 +34,7 @@ def test_month_name_dates(spark):
         " August 4, 2017",
         "march 4, 2018",
         "February 30, 2020",
+        "Sep/9/2019",
         "Sept 5 2020",
         "",
         None,
@@ -47,6 +48,7 @@ def test_month_name_dates(spark):
         None,
         None,
         None,
+        None,
         dt.date(2020, 9, 5),
         None,
         None,
