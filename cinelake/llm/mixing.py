@@ -3,7 +3,9 @@
 Word counts are summed for each source, every source gets a target size, and
 target / size is its repetition rate. A document is emitted floor(rate)
 times, plus once more with the remaining fraction as probability, decided by
-a hash of the document, so reruns agree.
+a seeded hash of the document, so reruns agree. As one large document can move
+a small source far from its target, one aggregate tries several seeds on each
+half of a source, and the pair that comes nearest is used.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from cinelake.llm.staging import free_name, if_small, staged
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash values are taken modulo this to draw a fraction.
 DRAWS = 1 << 40
+#: Seeds tried for each half of a source.
+SEEDS = 32
 
 
 def word_count(text) -> Column:
@@ -53,6 +57,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("version")), "mix-sizes")
+
+
+def _copies(rate: Column, seeds: Column, doc_id, version) -> Column:
+    """How often a document is taken: the whole part of ``rate``, and once more by the draw of its half's seed."""
+    drawn = F.pmod(F.xxhash64(F.get(seeds, _half(doc_id, version)), doc_id, version), F.lit(DRAWS)) / F.lit(float(DRAWS))
+    return (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _half(doc_id, version) -> Column:
+    return F.pmod(F.xxhash64(doc_id, version), F.lit(2)).cast("int")
+
+
+def _rates(sized: DataFrame, weights: Sequence[float], most: float, seed: int) -> DataFrame:
+    """One row per source: of_source, source_size, target, rate and the seeds of its two halves."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = staged(source_targets(totals, weights, most).withColumnRenamed("source", "of_source").withColumn("rate", rate), "mix-targets")
+    taken = [F.col("size") * _copies(F.col("rate"), F.array(F.lit(seed + k), F.lit(seed + k)), F.col("doc_id"), F.col("version")) for k in range(SEEDS)]
+    source = ["of_source", "source_size", "target", "rate"]
+    tried = sized.join(if_small(rates), F.col("source").eqNullSafe(F.col("of_source"))).groupBy(*source, _half("doc_id", "version").alias("half")).agg(F.array(*[F.sum(t) for t in taken]).alias("taken"))
+    none = F.array_repeat(F.lit(0).cast("bigint"), SEEDS)
+    halves = tried.groupBy(*source).agg(*[F.coalesce(F.max(F.when(F.col("half") == k, F.col("taken"))), none).alias(f"half{k}") for k in (0, 1)])
+    pairs = halves.select(*source, "half1", F.posexplode("half0").alias("first", "a")).select(*source, "first", "a", F.posexplode("half1").alias("second", "b"))
+    best = F.min(F.struct(F.abs(F.col("a") + F.col("b") - F.col("target")), F.array(F.col("first") + seed, F.col("second") + seed).alias("seeds")))
+    return staged(pairs.groupBy(*source).agg(best.alias("best")).select(*source, "best.seeds"), "mix-rates")
+
+
 def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 0) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): how often the mix takes it.
 
@@ -61,17 +94,10 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     is not taken. Documents without a source form one source. Rows that repeat
     id and text are drawn alike. ``weights`` must be positive.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text")), F.lit(DRAWS)) / F.lit(float(DRAWS))
-    sized = staged(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), drawn.alias("draw")), "mix-sizes"
-    )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, most).withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    return sized.join(if_small(staged(targets, "mix-targets")), F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
-    )
+    sized = _sizes(docs)
+    rates = _rates(sized, weights, most, seed)
+    copies = _copies(F.col("rate"), F.col("seeds"), F.col("doc_id"), F.col("version")).alias("copies")
+    return sized.join(if_small(rates), F.col("source").eqNullSafe(F.col("of_source"))).select("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 0) -> DataFrame:
@@ -79,17 +105,11 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3
 
     The draw is the one of :func:`mix_plan`; only each source's rate is joined.
     """
-    rate_of, of_source, times = (free_name(docs, x) for x in ("rate", "of_source", "times"))
-    totals = docs.select("source", word_count(F.col("text")).alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = source_targets(totals, weights, most).select(
-        F.col("source").alias(of_source),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias(rate_of),
-    )
-    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text")), F.lit(DRAWS)) / F.lit(float(DRAWS))
-    rate = F.col(rate_of)
-    copies = (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")
+    rate, of_source, seeds, times = (free_name(docs, x) for x in ("rate", "of_source", "seeds", "times"))
+    rates = _rates(_sizes(docs), weights, most, seed).select(F.col("of_source").alias(of_source), F.col("rate").alias(rate), F.col("seeds").alias(seeds))
+    copies = _copies(F.col(rate), F.col(seeds), docs["doc_id"], F.xxhash64(docs["text"]))
     return (
-        docs.join(if_small(staged(rates, "mix-rates")), docs["source"].eqNullSafe(F.col(of_source)))
+        docs.join(if_small(rates), docs["source"].eqNullSafe(F.col(of_source)))
         .withColumn(times, F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*[docs[c] for c in docs.columns])
     )

@@ -72,7 +72,6 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         before = json.loads(definition).get("pre_tokenizer") or {}
         plain = self.tokenizer.normalizer is None and before.get("type") == "ByteLevel"

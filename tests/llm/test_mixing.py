@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.llm.mixing import mix_plan, mixed, source_targets
 from tests.llm.corpus import ODD, crowded, frame
@@ -43,7 +44,7 @@ def test_taken_words_come_near_the_targets(spark):
         taken, _ = by_source.get(r.source, (0, 0))
         by_source[r.source] = taken + r.size * r.copies, r.target
     for taken, target in by_source.values():
-        assert taken == pytest.approx(target, rel=0.08)
+        assert taken == pytest.approx(target, rel=0.002)
     docs = crowded(frame(spark, rows, DOCS))
     out = mixed(docs)
     assert out.columns == docs.columns
@@ -57,3 +58,11 @@ def test_odd_texts_and_no_rows(spark):
     assert found[0] == found[1] == found[2] == 0 and found[5] == 2 and len(found) == len(ODD) + 1
     assert mix_plan(frame(spark, [], DOCS)).count() == 0 == mixed(frame(spark, [], DOCS)).count()
     assert {r.copies for r in mix_plan(frame(spark, [(1, None, "a"), (2, "", None)], DOCS)).collect()} == {0}
+
+
+def test_sources_of_fifty_documents_meet_their_targets(spark, tables_mid):
+    docs = spark.read.parquet(f"{tables_mid}/documents.parquet")
+    taken = F.sum(F.col("size") * F.col("copies")).alias("taken")
+    rows = mix_plan(docs).groupBy("source", "target").agg(taken, F.count("*").alias("n")).where("n >= 40").collect()
+    assert len(rows) > 5
+    assert all(r.taken == pytest.approx(r.target, rel=0.02) for r in rows)

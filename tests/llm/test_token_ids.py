@@ -28,9 +28,9 @@ def test_any_stretch_unpacks(bits):
 def test_ids_equal_those_of_whole_texts(name):
     draw = random.Random(4)
     glue = [" ", "  ", "\n", " \n ", "\t", " ", "　 ", ". ", "'s ", "!!\n\n", "é ", "\u0085 ", "1 2", "中 文 "]
-    texts = [t for t in ODD if t is not None] + ["".join(w + draw.choice(glue) for w in words(draw, 60)) for _ in range(300)] + ["<|endoftext|> x"]
+    texts = [t for t in ODD if t is not None] + ["".join(w + draw.choice(glue) for w in words(draw, 60)) for _ in range(300)] 
+    texts += ["<|endoftext|> x", "x <|endoftext|> y", "x  <|endoftext|>  y\n<|endoftext|><|endoftext|>z <|endoftext"]
     whole = Tokenizer.from_file(path(name))
-    whole.encode_special_tokens = True
     ids, counts = Encoder(open(path(name), encoding="utf-8").read()).encode(pa.array(texts).slice(3))
     want = [e.ids for e in whole.encode_batch(texts[3:], add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in want]
