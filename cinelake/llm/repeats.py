@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.key_filter import KeyFilter
 from cinelake.llm.staging import staged
-from cinelake.llm.stretches import cut_out, stretch_hashes, text_bytes
+from cinelake.llm.stretches import cut_out, stored_ranges, stretch_hashes, text_bytes
 from cinelake.llm.words import mix, text_slices
 
 #: The triggers' multiplier; phrases have hashes of another kind, so that both together tell strings apart.
@@ -124,25 +124,6 @@ def _triggers(gram: int, size: int):
     return triggers
 
 
-def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's spans (at, length) joined where they touch: begin, end, begin, end and so on."""
-    for batch in batches:
-        out = []
-        for spans in batch["spans"]:
-            begin, length = (spans.values.field(k).to_numpy().astype(np.int64) for k in ("at", "length"))
-            order = np.argsort(begin, kind="stable")
-            begin, end = begin[order], np.maximum.accumulate((begin + length)[order])
-            first = np.flatnonzero(np.append(True, begin[1:] > end[:-1]))
-            out.append(np.column_stack([begin[first], end[np.append(first[1:], len(begin)) - 1]]).ravel())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(out, pa.list_(pa.int32()))], names=["doc_id", "version", "ranges"])
-
-
-def _ranges(spans: DataFrame, step: str) -> DataFrame:
-    """The bytes in ``spans`` (at, length) of each text as stored ranges."""
-    lists = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "length")).alias("spans"))
-    return staged(lists.mapInArrow(_merged, "doc_id bigint, version bigint, ranges array<int>"), step)
-
-
 def repeated_bytes(docs: DataFrame, size: int = 100, grams: tuple[int, ...] = (32, 84)) -> DataFrame:
     """Bytes of ``docs`` (doc_id, text) to remove: doc_id, version and the array ``ranges``.
 
@@ -169,8 +150,8 @@ def repeated_bytes(docs: DataFrame, size: int = 100, grams: tuple[int, ...] = (3
         gone.append(decided.where("later").select("doc_id", "version", "at", (F.col("n") + (size - 1)).alias("length")))
         if gram < size:
             split = decided.where("not later").select("doc_id", "version", "at", F.col("n").alias("length"))
-            todo, known = rows.join(_ranges(split, f"open-{gram}"), ["doc_id", "version"]), None
-    return _ranges(reduce(DataFrame.unionAll, gone), "repeated-bytes")
+            todo, known = rows.join(stored_ranges(split, f"open-{gram}"), ["doc_id", "version"]), None
+    return stored_ranges(reduce(DataFrame.unionAll, gone), "repeated-bytes")
 
 
 def _rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

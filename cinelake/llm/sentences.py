@@ -1,10 +1,9 @@
-"""Removing passages that repeat across documents, wherever they begin and end.
+"""Removing passages that repeat across documents, by runs of consecutive sentences.
 
-A word goes if it lies in a run of a few words that occurs earlier. To compare
-only runs that can occur twice, each run is first represented by the least hash
-of the shorter runs inside it: equal runs have equal representatives, and
-neighbouring runs mostly share theirs. Only runs whose representative occurs at
-several places are then hashed as a whole.
+Every run of sentences that has a few words or more is hashed, and the sentences
+of a run that occurs earlier go. Long sentences are cut before words that their own
+hash picks, so passages that begin or end inside a sentence are found as well:
+equal passages are cut at equal places, except next to their ends.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.staging import free_name, if_small, staged
-from cinelake.llm.words import mix, text_slices
+from cinelake.llm.key_filter import KeyFilter
+from cinelake.llm.staging import free_name, staged
+from cinelake.llm.stretches import run_hashes, stored_ranges
+from cinelake.llm.words import text_slices
 
 #: Scripts without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
 UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
@@ -31,9 +31,11 @@ _MARKS = "".join(chr(c) for a, b in UNSPACED[:4] for c in range(a, b + 1) if uni
 WORD = re.compile(rf"[^\s{_CHARS}]+|[{_CHARS}][{_MARKS}]*")
 _UNSPACED = re.compile(f"[{_CHARS}]")
 
-SPANS = "doc_id bigint, at int, n int, h bigint"
-RUNS = "doc_id bigint, at int, h bigint"
-RANGES = "doc_id bigint, ranges array<int>"
+SENTENCE_ENDS = frozenset(".!?\u2026\u3002\uff01\uff1f")
+#: Sentences of more words than this are cut before each word whose hash is the least among so many on both sides, about every seventh word.
+LONG, REACH = 15, 3
+
+RUNS = "h bigint, doc_id bigint, version bigint, at int, length int, again boolean"
 
 
 def split_words(text: str) -> list[str]:
@@ -41,113 +43,90 @@ def split_words(text: str) -> list[str]:
     return WORD.findall(text) if _UNSPACED.search(text) else text.split()
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of all texts as it is written, and each text's number of words."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all texts: a hash of each word as it is written, whether it ends a sentence, and each text's number of words."""
     found = [split_words(x or "") for x in texts.to_pylist()]
     flat = [w for words in found for w in words]
     hashes = pd.util.hash_array(np.array(flat, object), categorize=False) if flat else np.zeros(0, np.uint64)
-    return hashes, np.array([len(words) for words in found], np.int64)
-
-
-def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A hash of every ``n`` consecutive words."""
-    size = max(0, len(words) - n + 1)
-    h = np.zeros(size, np.uint64)
-    for k in range(n):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + words[k : k + size]
-    return mix(h)
+    return hashes, np.array([w[-1] in SENTENCE_ENDS for w in flat], bool), np.array([len(words) for words in found], np.int64)
 
 
-def _places(counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every run inside one text: its text, its first word in the text, and that word among all words."""
-    n = np.maximum(counts - min_words + 1, 0)
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return np.repeat(np.arange(len(counts)), n), at, np.repeat(np.cumsum(counts) - counts, n) + at
+def sentence_runs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of whole sentences or parts of them: their text, first word in it, number of words, and hash.
 
-
-def _spans(min_words: int):
-    """Neighbouring runs with the same representative: their document, first run, number and the representative."""
-    short = max(1, min_words // 2)
-
-    def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A run goes on from the start of a part to the first end with ``min_words``
+    words. The last words of a text are in a run that ends with the text.
+    """
+    words, ends, counts = _words(texts)
+    stop = np.cumsum(counts)
+    row, new = np.repeat(np.arange(len(counts)), counts), np.ones(len(words), bool)
+    for k in range(1, min(REACH, len(words) - 1) + 1):
+        near = row[k:] == row[:-k]
+        new[k:] &= (words[k:] <= words[:-k]) | ~near
+        new[:-k] &= (words[:-k] <= words[k:]) | ~near
+    first = np.append(True, ends[:-1])[: len(words)]
+    first[(stop - counts)[counts > 0]] = True
+    sentence = np.cumsum(first) - 1
+    new = first | new & (np.bincount(sentence, minlength=1)[sentence] > LONG)
+    begin = np.flatnonzero(new)
+    text = np.searchsorted(stop, begin, side="right")
+    long = begin + min_words <= stop[text]
+    edges = np.append(begin, len(words))
+    begin, text = begin[long], text[long]
+    end = edges[np.searchsorted(edges, begin + min_words)]
+    last = np.flatnonzero((np.diff(text, append=-1) != 0) & (end < stop[text]))
+    begin, text, end = np.append(begin, begin[last]), np.append(text, text[last]), np.append(end, stop[text[last]])
+    return text, begin - (stop - counts)[text], end - begin, run_hashes(words, begin, end)
+
+
+def _hashes(min_words: int):
+    """The hashes of all runs, each once for a slice of texts, with their number."""
+
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, counts = _words(batch["text"])
-            text, at, begin = _places(counts, min_words)
-            inner = _run_hashes(words, short)
-            size = max(0, len(words) - min_words + 1)
-            least, place = inner[:size].copy(), np.arange(size)
-            for k in range(1, min_words - short + 1):
-                less = np.flatnonzero(inner[k : k + size] < least)
-                least[less], place[less] = inner[less + k], less + k
-            # The first place of the least hash differs between equal runs, also if they overlap.
-            new = np.flatnonzero(np.diff(place[begin], prepend=-1) | (at == 0))
-            n = np.diff(new, append=len(begin))
-            docs = batch["doc_id"].take(pa.array(text[new]))
-            yield pa.RecordBatch.from_arrays(
-                [docs, pa.array(at[new], pa.int32()), pa.array(n, pa.int32()), pa.array(least[begin[new]].view(np.int64))], names=["doc_id", "at", "n", "h"]
-            )
-
-    return spans
+            found, n = np.unique(sentence_runs(batch["text"], min_words)[3].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["h", "n"])
 
+    return hashes
 
-def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's ``spans`` (at, n) joined where they touch: begin, end, begin, end and so on."""
-    for batch in batches:
-        counts = pc.list_value_length(batch["spans"]).to_numpy(zero_copy_only=False).astype(np.int64)
-        spans = batch["spans"].flatten()
-        row = np.repeat(np.arange(len(counts)) << 32, counts)
-        begin = row + spans.field("at").to_numpy(zero_copy_only=False)
-        order = np.argsort(begin, kind="stable")
-        begin, end = begin[order], np.maximum.accumulate((begin + spans.field("n").to_numpy(zero_copy_only=False))[order])
-        first = np.flatnonzero(np.append(True, begin[1:] > end[:-1]) | np.append(True, begin[1:] >> 32 != begin[:-1] >> 32))
-        last = np.append(first[1:], len(begin)) - 1
-        flat = np.column_stack([begin[first], end[last]]).ravel() & 0xFFFFFFFF
-        offsets = np.append(0, 2 * np.cumsum(np.bincount(begin[first] >> 32, minlength=len(counts))))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))], names=["doc_id", "ranges"])
 
-
-def _runs(min_words: int):
-    """Each run that begins in the ``ranges`` of its text: its document, first word and hash."""
+def _repeated(min_words: int, known: KeyFilter):
+    """The runs that may be ``known``; ``again`` marks those that their own text already has."""
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, counts = _words(batch["text"])
-            text, at, begin = _places(counts, min_words)
-            ends = pc.list_value_length(batch["ranges"]).to_numpy(zero_copy_only=False).astype(np.int64)
-            bounds = batch["ranges"].flatten().to_numpy(zero_copy_only=False) + np.repeat(np.cumsum(counts) - counts, ends)
-            keep = np.searchsorted(bounds, begin, side="right") % 2 == 1
-            docs = batch["doc_id"].take(pa.array(text[keep]))
+            found = sentence_runs(batch["text"], min_words)
+            keep = np.flatnonzero(known.may_hold(found[3]))
+            keep = keep[np.lexsort((found[1][keep], found[3][keep], found[0][keep]))]
+            text, at, n, h = (x[keep] for x in found)
+            again = (np.diff(h, prepend=~h[:1]) == 0) & (np.diff(text, prepend=-1) == 0)
+            owner = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [docs, pa.array(at[keep], pa.int32()), pa.array(_run_hashes(words, min_words)[begin[keep]].view(np.int64))], names=["doc_id", "at", "h"]
+                [pa.array(h.view(np.int64)), batch["doc_id"].take(owner), batch["version"].take(owner), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(again)],
+                names=["h", "doc_id", "version", "at", "length", "again"],
             )
 
     return runs
 
 
-def _ranges(spans: DataFrame, step: str) -> DataFrame:
-    """The spans (doc_id, at, n) of each document as stored ranges, marked for broadcast if they are few."""
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    return if_small(staged(lists.mapInArrow(_merged, RANGES), step), "1 + size(ranges)")
-
-
 def repeated_words(docs: DataFrame, min_words: int = 12) -> DataFrame:
-    """Words to remove from ``docs`` (doc_id, text): doc_id and the array ``ranges`` of their numbers from 0.
+    """Words to remove from ``docs`` (doc_id, text): doc_id, version and the array ``ranges`` of their numbers from 0.
 
     ``ranges`` holds the first word of a range, the first one after it, and so
-    on. A word goes if it lies in a run of ``min_words`` words that occurs
-    earlier by doc_id and place, whatever white space is between the words.
+    on. Words go if they lie in a run of sentences, or of parts of long ones, with
+    ``min_words`` words or more that also occurs in a document with a smaller id
+    or earlier in the same text, whatever white space is between the words.
     Where a script has no spaces between words, characters count as words.
-    Shorter runs coincide by chance and stay. Rows without an id keep all words.
+    Shorter runs coincide by chance and stay. ``version`` is the text's hash: of
+    rows that share an id, none removes anything from another. Rows without an
+    id keep all words.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    spans = staged(rows.mapInArrow(_spans(min_words), SPANS), "word-spans")
-    shared = staged(spans.groupBy("h").count().where("count > 1").select("h"), "shared-spans")
-    maybe = _ranges(spans.join(if_small(shared), "h", "left_semi"), "span-ranges")
-    runs = staged(rows.join(maybe, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_runs(min_words), RUNS), "word-runs")
-    again = runs.groupBy("h").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = staged(again.select("h", F.col("first.doc_id").alias("first_doc"), F.col("first.at").alias("first_at")), "repeated-runs")
-    later = runs.join(if_small(again), "h").where("doc_id <> first_doc or at <> first_at")
-    return _ranges(later.select("doc_id", "at", F.lit(min_words).alias("n")), "repeated-words")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null and text is not null")
+    counted = rows.mapInArrow(_hashes(min_words), "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
+    runs = staged(rows.mapInArrow(_repeated(min_words, KeyFilter(counted.where("n > 1"), "h")), RUNS), "sentence-runs")
+    shared = runs.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = runs.join(shared, "h", "left").where("again or doc_id > first")
+    return stored_ranges(later.select("doc_id", "version", "at", "length"), "repeated-words")
 
 
 def without_words(text: str, ranges: Iterable[int]) -> str:
@@ -164,14 +143,14 @@ def dedup_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
     A document may end up empty but stays; NULL texts stay NULL. ``removed``
     has underscores in front where ``docs`` has such a column.
     """
-    of_doc, gone, removed = (free_name(docs, x) for x in ("of_doc", "gone", "removed"))
+    of_doc, of_version, gone, removed = (free_name(docs, x) for x in ("of_doc", "of_version", "gone", "removed"))
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, gone: pd.Series) -> pd.Series:
         return pd.Series([a if a is None or b is None else without_words(a, b) for a, b in zip(text, gone)], dtype=object)
 
-    cuts = repeated_words(docs, min_words).select(F.col("doc_id").alias(of_doc), F.col("ranges").alias(gone))
-    joined = docs.join(cuts, docs["doc_id"] == F.col(of_doc), "left")
+    cuts = repeated_words(docs, min_words).select(F.col("doc_id").alias(of_doc), F.col("version").alias(of_version), F.col("ranges").alias(gone))
+    joined = docs.join(cuts, (docs["doc_id"] == F.col(of_doc)) & (F.xxhash64(docs["text"]) == F.col(of_version)), "left")
     columns = [rest("text", gone).alias("text") if c == "text" else docs[c] for c in docs.columns]
     lost = F.aggregate(gone, F.lit(0), lambda total, k: k - total)  # ends less begins
     return joined.select(*columns, F.coalesce(lost, F.lit(0)).alias(removed))
