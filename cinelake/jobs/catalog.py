@@ -229,3 +229,8 @@ def titles_clean_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned titles written in the clustered layout and read back unchanged."""
     path = write_titles_layout(_clean(spark, tables_dir), run_folder(spark, "titles_clean_clustered"))
     return spark.read.parquet(path).select(*plan.TITLES_CLEAN_COLUMNS)
+
+
+def cast_partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who works with whom: pairs of cast members with the number of titles they share."""
+    return plan.cast_partnerships(_clean(spark, tables_dir))

@@ -38,3 +38,8 @@ def film_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_film_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog films with the rating and votes of their match in the credit file."""
     return fplan.catalog_film_ratings(clean_titles(spark, tables_dir), mplan.typed_movies(movies_raw(spark, tables_dir)))
+
+
+def film_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the API and the credit file disagree about a film, which points to wrongly resolved ids."""
+    return fplan.source_conflicts(usable_api(spark, tables_dir), mplan.typed_movies(movies_raw(spark, tables_dir)))

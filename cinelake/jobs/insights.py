@@ -13,6 +13,7 @@ from cinelake.plans import catalog as cplan
 from cinelake.plans import credits as crplan
 from cinelake.plans import insights as iplan
 from cinelake.plans import star as splan
+from cinelake.sources.catalog import publish_tables, query_table
 from cinelake.sources.workspace import run_folder
 
 
@@ -22,16 +23,12 @@ def usable_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every analysis here either keeps one record per film (with a
     deterministic tie-break), takes distinct pairs, or takes a maximum, so
     exact repeats cannot change a result; skipping their removal saves a
-    full shuffle of the nested records.
+    full shuffle of the nested records. Jobs that need several tables scan
+    the records once for each, since every scan reads only its own fields.
     """
     return mplan.usable_api_records(mplan.conform_api_records(api_raw(spark, tables_dir)))
 
 
-def _api_zone(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Usable API records written once per run, for jobs that read them twice or more."""
-    return _written(spark, usable_api(spark, tables_dir), f"{run_folder(spark, job)}/usable/api")
-
-
 def films(spark: SparkSession, tables_dir: str, api: DataFrame | None = None) -> DataFrame:
     """The current per-film table: each film's latest usable record."""
     return eplan.latest_per_film(eplan.film_snapshots(api if api is not None else usable_api(spark, tables_dir)))
@@ -54,8 +51,7 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    api = _api_zone(spark, tables_dir, "rating_by_country")
-    return iplan.rating_by_country(films(spark, tables_dir, api), _countries(spark, tables_dir, api))
+    return iplan.rating_by_country(films(spark, tables_dir), _countries(spark, tables_dir))
 
 
 def films_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +83,17 @@ def rating_budget_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iplan.rating_budget_fit(films(spark, tables_dir))
 
 
+def rating_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How rating goes with budget, release year and women directing, taken together."""
+    return iplan.rating_factors(films(spark, tables_dir), _director_credits(spark, tables_dir))
+
+
 def director_gender_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iplan.director_gender_share(_director_credits(spark, tables_dir))
 
 
 def popularity_by_director_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    api = _api_zone(spark, tables_dir, "popularity_by_director_gender")
-    return iplan.popularity_by_director_gender(_director_credits(spark, tables_dir, api), films(spark, tables_dir, api))
+    return iplan.popularity_by_director_gender(_director_credits(spark, tables_dir), films(spark, tables_dir))
 
 
 def top_films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,13 +105,25 @@ def top_films_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def director_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    api = _api_zone(spark, tables_dir, "director_scorecard")
-    api_side = combined_api_only(spark, tables_dir, api)
-    return iplan.director_scorecard(splan.fact_movie_rating(api_side), splan.dim_diretor(api_side), films(spark, tables_dir, api))
+    api_side = combined_api_only(spark, tables_dir)
+    return iplan.director_scorecard(splan.fact_movie_rating(api_side), splan.dim_diretor(api_side), films(spark, tables_dir))
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the dashboard's seven tables by name and return all their figures, read from them."""
+    root = run_folder(spark, "dashboard_refresh")
+    inputs = {
+        "films": films(spark, tables_dir),
+        "countries": _countries(spark, tables_dir),
+        "credits": _director_credits(spark, tables_dir).select("diretor_genero", "crew_id").distinct(),
+    }
+    stored = {name: _written(spark, df, f"{root}/inputs/{name}") for name, df in inputs.items()}
+    publish_tables(iplan.dashboard_panels(**stored), f"{root}/panels")
+    return query_table(spark, iplan.DASHBOARD_FIGURES)
 
 
 def approx_films_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iplan.approx_films_by_country(_countries(spark, tables_dir))
+    return iplan.approx_films_by_country(splan.origin_countries(combined_api_only(spark, tables_dir)))
 
 
 def approx_budget_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,50 @@ def least_squares(x: Column, y: Column) -> tuple[Column, Column, Column]:
     return slope, intercept, r * r
 
 
+#: A factor counts as dependent on others that explain all but this share of its variance.
+LEAST_OWN_VARIANCE = 1e-10
+
+
+def fit_factors(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFrame:
+    """Ordinary least squares of ``target`` on several factors: one row per term, ``intercept`` first.
+
+    Returns term, coefficient, n (number of rows) and r2. One aggregation gathers
+    means and covariances, however many rows there are; the small system they
+    make is then solved in that one row. Where the rows don't determine a single
+    fit (too few, a constant factor, factors that depend on each other),
+    coefficient and r2 are NULL, and r2 also where ``target`` is constant.
+    ``rows`` must have no NULL in these columns.
+    """
+    k = range(len(factors))
+    x, y = [q(c).cast("double") for c in factors], q(target).cast("double")
+    moments = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(y).alias("mean"),
+        F.when(F.min(y) < F.max(y), F.var_pop(y)).alias("variance"),
+        *[F.avg(x[i]).alias(f"mean_{i}") for i in k],
+        *[F.when(F.min(x[i]) < F.max(x[i]), F.stddev_pop(x[i])).alias(f"spread_{i}") for i in k],
+        *[F.covar_pop(x[i], x[j]).alias(f"with_{i}_{j}") for i in k for j in k],
+        *[F.covar_pop(x[i], y).alias(f"own_{i}") for i in k],
+    )
+    # In units of their spread, factors have correlations for a matrix, and each pivot is the share left unexplained.
+    solved = moments.select(
+        "*",
+        *[F.try_divide(F.col(f"with_{i}_{j}"), F.col(f"spread_{i}") * F.col(f"spread_{j}")).alias(f"a_{i}_{j}") for i in k for j in k],
+        *[F.try_divide(F.col(f"own_{i}"), F.col(f"spread_{i}")).alias(f"b_{i}") for i in k],
+    )
+    for p in k:
+        pivot = F.when((F.col(f"a_{p}_{p}") > LEAST_OWN_VARIANCE) & (F.col("n") > len(factors)), F.col(f"a_{p}_{p}"))
+        solved = solved.withColumns({c: F.col(c) / pivot for c in [f"b_{p}", *[f"a_{p}_{j}" for j in k]]})
+        others = [i for i in k if i != p]
+        less = {f"b_{i}": F.col(f"b_{i}") - F.col(f"a_{i}_{p}") * F.col(f"b_{p}") for i in others}
+        solved = solved.withColumns(less | {f"a_{i}_{j}": F.col(f"a_{i}_{j}") - F.col(f"a_{i}_{p}") * F.col(f"a_{p}_{j}") for i in others for j in k})
+    slopes = [F.col(f"b_{i}") / F.col(f"spread_{i}") for i in k]
+    explained = sum((slopes[i] * F.col(f"own_{i}") for i in k), F.lit(0.0))
+    intercept = F.col("mean") - sum((slopes[i] * F.col(f"mean_{i}") for i in k), F.lit(0.0))
+    terms = [F.struct(F.lit(name).alias("term"), value.alias("coefficient")) for name, value in zip(["intercept", *factors], [intercept, *slopes])]
+    return solved.select("n", F.try_divide(explained, F.col("variance")).alias("r2"), F.inline(F.array(*terms))).select("term", "coefficient", "n", "r2")
+
+
 def round_half_up(c: Column, scale: int = 2) -> Column:
     """Round a decimal half away from zero, returning a double.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import parse_iso_date
+from cinelake.functions.text import norm
 from cinelake.operators.cleaning import q
 
 STATE = ["numerovotos", "notamedia", "popularity"]
@@ -94,3 +95,21 @@ def catalog_film_ratings(titles: DataFrame, credits: DataFrame) -> DataFrame:
     films = titles.where("type = 'movie'").select("show_id", "title", key(F.col("title")).alias("name"), F.col("release_year").alias("year"))
     matches = films.join(rated.where("name is not null").distinct(), ["name", "year"])
     return matches.select("show_id", "title", "film_id", "notamedia", "numerovotos").distinct()
+
+
+def source_conflicts(api: DataFrame, credits: DataFrame) -> DataFrame:
+    """Titles, release years and runtimes on which a film's API records and credit rows disagree.
+
+    ``api`` holds usable API records, ``credits`` trusted credit rows. Both are
+    reduced to their different values of each film and field before they meet,
+    so further load days and credit rows with the same values cost nothing.
+    """
+
+    def values(df: DataFrame, as_name: str, **fields: F.Column) -> DataFrame:
+        each = F.array(*[F.struct(F.lit(k).alias("field"), v.cast("string").alias(as_name)) for k, v in fields.items()])
+        return df.where("id is not null").select(F.col("id").alias("imdb_id"), F.inline(each)).where(F.col(as_name).isNotNull()).distinct()
+
+    released = F.year(parse_iso_date("details.release_date"))
+    ours = values(api, "api_value", title=norm("details.title"), release_year=released, runtime=F.col("details.runtime"))
+    theirs = values(credits, "file_value", title=norm("tituloPrincipal"), release_year=F.col("anoLancamento"), runtime=F.col("tempoMinutos"))
+    return ours.join(theirs, ["imdb_id", "field"]).where("api_value <> file_value")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import parse_iso_date
-from cinelake.operators.aggregates import least_squares, pearson
+from cinelake.operators.aggregates import fit_factors, least_squares, pearson
 from cinelake.plans.enrichment import API_LATEST_PER_FILM_SQL
 from cinelake.plans.movies import CLEAN_API_TRUSTED_SQL
 from cinelake.plans.star import DIM_DIRETOR_SQL, FACT_ROWS_SQL
@@ -136,6 +136,23 @@ def rating_budget_fit(films: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("films"), slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
+def rating_factors(films: DataFrame, credits: DataFrame) -> DataFrame:
+    """Joint fit of rating on budget in millions, years since 2000 and whether a woman directed.
+
+    Always four rows: the intercept and the three factors.
+    """
+    women = credits.where("diretor_genero = 'Mulher'").select("movie_id", F.lit(1).alias("woman")).distinct()
+    rows = dated_budgets(films).where("notamedia is not null").join(women, "movie_id", "left")
+    factors = rows.select(
+        "notamedia",
+        (F.col("budget") / 1_000_000).alias("budget_millions"),
+        (F.col("release_year") - 2000).alias("years_since_2000"),
+        F.coalesce("woman", F.lit(0)).alias("woman_director"),
+    )
+    fit = fit_factors(factors, "notamedia", ["budget_millions", "years_since_2000", "woman_director"])
+    return fit.select("term", "coefficient", F.col("n").alias("films"), "r2")
+
+
 def director_gender_share(credits: DataFrame) -> DataFrame:
     """Distinct directors per gender label and the label's share of the total.
 
@@ -254,6 +271,32 @@ def approx_top_persons(tokens: DataFrame, n: int = 20) -> DataFrame:
     return counts.orderBy(F.col("appearances").desc(), F.col("person")).limit(n)
 
 
+#: The published panels' figures, one row each.
+DASHBOARD_FIGURES = """
+SELECT 'kpi_summary' AS panel, figure.item, figure.value FROM kpi_summary,
+  LATERAL stack(3, 'films', CAST(films AS DOUBLE), 'mean_rating', mean_rating, 'mean_budget', mean_budget) AS figure(item, value)
+UNION ALL SELECT 'rating_by_country', country_code, mean_rating FROM rating_by_country
+UNION ALL SELECT 'films_by_country', country_code, CAST(films AS DOUBLE) FROM films_by_country
+UNION ALL SELECT 'budget_by_year', CAST(release_year AS STRING), mean_budget FROM budget_by_year
+UNION ALL SELECT 'rating_by_budget_band', band, mean_rating FROM rating_by_budget_band
+UNION ALL SELECT 'director_gender_share', diretor_genero, share FROM director_gender_share
+UNION ALL SELECT 'top_films', movie_id, notamedia FROM top_films
+"""
+
+
+def dashboard_panels(films: DataFrame, countries: DataFrame, credits: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's tables by name."""
+    return {
+        "kpi_summary": kpi_summary(films),
+        "rating_by_country": rating_by_country(films, countries),
+        "films_by_country": films_by_country(countries),
+        "budget_by_year": budget_by_year(films),
+        "rating_by_budget_band": rating_by_budget_band(films),
+        "director_gender_share": director_gender_share(credits),
+        "top_films": top_films(films, 10),
+    }
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 # ---------------------------------------------------------------------------

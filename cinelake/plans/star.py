@@ -71,9 +71,14 @@ def dim_genero(combined: DataFrame) -> DataFrame:
     return combined.select(F.col("id").alias("movie_id"), F.explode("generos_csv").alias("genero")).distinct()
 
 
+def origin_countries(combined: DataFrame) -> DataFrame:
+    """Film and origin-country pairs as stored, repeats kept."""
+    return combined.select(F.col("id").alias("movie_id"), F.explode("origin_country").alias("country_code"))
+
+
 def dim_pais(combined: DataFrame) -> DataFrame:
     """Distinct film and origin-country pairs."""
-    return combined.select(F.col("id").alias("movie_id"), F.explode("origin_country").alias("country_code")).distinct()
+    return origin_countries(combined).distinct()
 
 
 def crew_entries(combined: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -241,8 +246,7 @@ def director_gender(combined: DataFrame) -> DataFrame:
 
 def movie_countries(combined: DataFrame) -> DataFrame:
     """Film and origin-country pairs, repeats kept, NULL codes dropped."""
-    pairs = combined.select(F.col("id").alias("movie_id"), F.explode("origin_country").alias("country_code"))
-    return pairs.where(F.col("country_code").isNotNull())
+    return origin_countries(combined).where(F.col("country_code").isNotNull())
 
 
 def movie_budgets(combined: DataFrame) -> DataFrame:

@@ -91,6 +91,23 @@ def export_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     return paths
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write all ``tables`` under ``root``, a new folder, and only then let their names refer to them.
+
+    If a write fails, every name still has its earlier table. A table whose
+    columns stay the same moves to its new files in one step; one with other
+    columns is dropped and made anew.
+    """
+    for name, path in export_tables(tables, root).items():
+        spark = tables[name].sparkSession
+        found = spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary
+        if found and spark.table(name).schema.simpleString() == spark.read.parquet(path).schema.simpleString():
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            register_dataset(spark, name, path)
+
+
 def land_raw(
     spark: SparkSession,
     sources: dict[str, str],

@@ -43,9 +43,14 @@ def test_catalog_scan_reads_only_needed_columns(spark, tables_small):
     assert "director" in schema_line and "description" not in schema_line
 
 
-def test_crew_unnest_prunes_nested_fields(spark, tables_small):
-    text = plan_text(mjobs.director_gender(spark, tables_small))
-    assert "inline" in text.lower() or "generate" in text.lower()
+@pytest.mark.parametrize(
+    "job", [ijobs.rating_by_country, ijobs.volume_vs_rating, ijobs.popularity_by_director_gender, ijobs.director_scorecard, ijobs.approx_films_by_country, ijobs.rating_factors]
+)
+def test_dashboard_scans_read_only_needed_fields(spark, tables_small, job):
+    scans = [line for line in plan_text(job(spark, tables_small)).splitlines() if "ReadSchema" in line]
+    assert scans
+    for line in scans:
+        assert not [field for field in ("cast:", "keywords", "genres", "homepage", "source_file") if field in line]
 
 
 def test_top_per_year_limits_before_shuffle(spark, tables_small):
