@@ -52,7 +52,7 @@ def start_api_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         snapshots = eplan.film_snapshots(mplan.usable_api_records(batch))
-        merge_batch(batch.sparkSession, table, batch_id, snapshots, eplan.merge_latest)
+        merge_batch(batch.sparkSession, table, batch_id, snapshots, "movie_id", eplan.merge_latest)
 
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
 
@@ -84,7 +84,7 @@ def start_country_counts(spark: SparkSession, landing: str, table: str, checkpoi
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table, batch_id, batch, _replace_counts)
+        merge_batch(batch.sparkSession, table, batch_id, batch, "country", _replace_counts)
 
     return (
         counts.writeStream.outputMode("update")

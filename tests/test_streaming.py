@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.plans import catalog as cplan
 from cinelake.plans import enrichment as eplan
 from cinelake.plans import movies as mplan
+from cinelake.streaming.current_table import bucket_places, merge_batch, read_current
 from cinelake.streaming.jobs import read_counts, read_latest, start_api_upsert, start_country_counts
 
 
@@ -55,3 +56,27 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir, tables_small):
     got = sorted(map(str, read_latest(spark, table).collect()))
     want = sorted(map(str, eplan.latest_per_film(eplan.film_snapshots(mplan.clean_api_trusted(chunk))).collect()))
     assert got == want
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    def replace(current, updates):
+        return updates if current is None else current.join(updates.select("k"), "k", "left_anti").unionByName(updates)
+
+    def put(batch, rows):
+        merge_batch(spark, scratch_dir, batch, spark.createDataFrame(rows, "k string, n int"), "k", replace, buckets=8)
+
+    def now():
+        return dict(map(tuple, read_current(spark, scratch_dir, "k string, n int").collect()))
+
+    put(0, [])
+    assert now() == {}
+    put(1, [(str(k), k) for k in range(100)])
+    before = bucket_places(spark, scratch_dir)
+    assert before == dict.fromkeys(range(8), 1)
+    for _ in range(2):  # the second time replays the batch
+        put(2, [("7", -7), ("new", 0)])
+        assert now() == {str(k): k for k in range(100)} | {"7": -7, "new": 0}
+        after = bucket_places(spark, scratch_dir)
+        assert 1 <= sum(after[b] != before[b] for b in after) <= 2
+    put(3, [])
+    assert bucket_places(spark, scratch_dir) == after
