@@ -3,7 +3,9 @@
 An item is compared with every window of its own length, by the weighted
 Jaccard similarity of word shingles. A window that is similar enough shares
 most shingles with the item, so it holds one of any few of them: only documents
-that hold one of an item's rarest shingles are compared with it.
+that hold one of an item's rarest shingles are compared with it. Documents are
+read once to find these, whatever the size of the benchmark, and those that
+hold any are read again to be compared.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.key_filter import KeyFilter
 from cinelake.llm.staging import if_small, staged
 from cinelake.llm.words import shingle_hashes, text_slices, word_hashes
 
-#: Text bytes of benchmark items that are searched for in one pass over the documents.
-PASS_BYTES = 8 << 20
+#: Items that one row of a document brings along at most; further ones come with further rows.
+ITEMS_PER_ROW = 1000
 
+ITEMS = "item bigint, item_id bigint, n_words int, run int, shingles array<bigint>"
 HITS = "doc_id bigint, item_id bigint, similarity double, start int, n_words int"
 
 
@@ -37,40 +41,6 @@ def _least_shared(shingles: int, least: float) -> int:
     return max(1, math.ceil(least * shingles - 1e-9))
 
 
-class Items:
-    """Benchmark items: their shingles, and which items have a given shingle among their rarest."""
-
-    def __init__(self, ids: list[int], words: np.ndarray, counts: np.ndarray, shingle: int, least: float):
-        values, per = shingle_hashes(words, counts, shingle)
-        known, code, often = np.unique(values, return_inverse=True, return_counts=True)
-        self.ids, self.sizes, self.shingles = [], [], []
-        keys, owners = [], []
-        for item, n, size, end in zip(ids, counts.tolist(), per.tolist(), np.cumsum(per).tolist()):
-            if n < shingle:
-                continue
-            own = code[end - size : end]
-            own = own[np.lexsort((own, often[own]))]
-            # If all of these were missing, too few would be left to share.
-            rare = np.unique(own[: size - _least_shared(size, least) + 1])
-            keys.append(known[rare])
-            owners.append(np.full(len(rare), len(self.ids)))
-            self.ids.append(item)
-            self.sizes.append(n)
-            self.shingles.append(values[end - size : end])
-        keys, owners = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
-        order = np.argsort(keys, kind="stable")
-        self.owners = owners[order]
-        self.keys, self.begins = np.unique(keys[order], return_index=True)
-        self.ends = np.append(self.begins[1:], len(keys))
-
-    def candidates(self, values: np.ndarray, texts: np.ndarray) -> list[tuple[int, int]]:
-        """Each (text, item) where the text has one of the item's rarest shingles."""
-        at = np.minimum(np.searchsorted(self.keys, values), len(self.keys) - 1)
-        hit = np.flatnonzero(self.keys[at] == values)
-        met = np.unique(np.column_stack([texts[hit], at[hit]]), axis=0)
-        return sorted({(text, item) for text, key in met.tolist() for item in self.owners[self.begins[key] : self.ends[key]].tolist()})
-
-
 def _best_place(own: np.ndarray, values: np.ndarray, least: float) -> tuple[float, int]:
     """The greatest similarity of an item's shingles to a window of as many, and the first place that has it.
 
@@ -84,23 +54,61 @@ def _best_place(own: np.ndarray, values: np.ndarray, least: float) -> tuple[floa
     return best[0], -best[1]
 
 
-def _search(items: Items, words: np.ndarray, counts: np.ndarray, shingle: int, least: float) -> Iterator[tuple[int, int, float, int, int]]:
-    """(text, item, similarity, start, words) of the best place of each item in each text."""
-    values, per = shingle_hashes(words, counts, shingle)
-    ends = np.cumsum(per)
-    for text, item in items.candidates(values, np.repeat(np.arange(len(per)), per)):
-        found, start = _best_place(items.shingles[item], values[ends[text] - per[text] : ends[text]], least)
-        if found >= least:
-            yield text, items.ids[item], found, start, min(items.sizes[item], int(counts[text]))
+def _runs(texts: pa.Array, lengths: Iterable[int]) -> tuple[np.ndarray, dict[int, list[np.ndarray]]]:
+    """The number of words of each text, and by length the hashes of its runs of so many words."""
+    words, counts = word_hashes(texts)
+    hashed = {n: shingle_hashes(words, counts, n) for n in lengths}
+    return counts, {n: np.split(values, np.cumsum(per)[:-1]) for n, (values, per) in hashed.items()}
+
+
+def _items(benchmark: DataFrame, shingle: int) -> DataFrame:
+    """One stored row per item with its shingles; an item of fewer than ``shingle`` words is one run of all its words."""
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            counts, hashed = _runs(batch["text"], range(1, shingle + 1))
+            own = np.minimum(counts, shingle)
+            sets = [hashed[n][k].view(np.int64) if n else [] for k, n in enumerate(own.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["item"], batch["item_id"], pa.array(counts, pa.int32()), pa.array(own, pa.int32()), pa.array(sets, pa.list_(pa.int64()))],
+                names=["item", "item_id", "n_words", "run", "shingles"],
+            )
+
+    rows = benchmark.select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("bigint").alias("item_id"), "text")
+    return staged(rows.where("item_id is not null").mapInArrow(shingles, ITEMS).where("n_words > 0"), "benchmark-items")
+
+
+def _rarest(items: DataFrame, least: float) -> DataFrame:
+    """The shingles (key) of each item that are rarest in the benchmark: without any of them, too few are left to share."""
+    each = items.select("item", F.explode("shingles").alias("key"))
+    common = staged(each.groupBy("key").agg(F.count("*").alias("often")).where("often > 1"), "benchmark-common")
+    ranked = each.join(if_small(common, "2"), "key", "left").groupBy("item").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)), "key"))).alias("own"))
+    shared = F.greatest(F.lit(1), F.ceil(F.size("own") * F.lit(least) - 1e-9)).cast("int")
+    rare = F.slice("own", F.lit(1), F.size("own") - shared + 1)
+    return staged(ranked.select("item", F.explode(F.array_distinct(rare["key"])).alias("key")), "benchmark-rarest")
+
+
+def _candidates(rows: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """For each text, by its hash, the items of which it has a rarest shingle."""
+    rare = _rarest(items, least)
+    known = KeyFilter(rare, "key")
+    lengths = [r.run for r in items.select("run").distinct().collect()]
 
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = word_hashes(batch["text"])
+            names = batch["text_key"].to_numpy()
+            for n in lengths:
+                values, per = shingle_hashes(words, counts, n)
+                hit = np.flatnonzero(known.may_hold(values))
+                owner = names[np.searchsorted(np.cumsum(per), hit, side="right")]
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(values[hit].view(np.int64))], names=["text_key", "key"])
 
-def _passes(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The items in parts that fit the driver and every task."""
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // PASS_BYTES)
-    for k in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).toArrow()
+    held = staged(rows.select("text_key", "text").mapInArrow(search, "text_key bigint, key bigint"), "benchmark-keys")
+    pairs = held.join(if_small(rare, "2"), "key").select("text_key", "item").distinct()
+    full = staged(pairs, "benchmark-pairs").join(if_small(items, "4 + size(shingles)"), "item")
+    entry = F.struct("item_id", "n_words", "run", "shingles")
+    return staged(full.groupBy("text_key", F.expr(f"item DIV {ITEMS_PER_ROW}")).agg(F.collect_list(entry).alias("items")).select("text_key", "items"), "benchmark-candidates")
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -108,32 +116,30 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, sh
 
     Returns doc_id, item_id, similarity (``least`` or more), and where the
     most similar window starts and how long it is, in words. A document
-    shorter than an item is one window. Case and punctuation don't count. Items of fewer than ``shingle`` words are too
-    short to tell and match nothing; so do NULL and empty texts. Rows that
-    repeat an id each give their own rows, without an id too. A large
-    benchmark is searched for in several passes over the documents.
+    shorter than an item is one window. Case and punctuation don't count. An
+    item of fewer than ``shingle`` words is found where all its words stand in
+    a row. NULL and empty texts match nothing. Rows that repeat an id each give
+    their own rows, without an id too.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    found = rows.sparkSession.createDataFrame([], HITS)
-    for items in _passes(benchmark):
-        texts = items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string())
-        searched = Items(items["item_id"].to_pylist(), *word_hashes(texts), shingle, least)
-        if not searched.ids:
-            continue
-        shared = rows.sparkSession.sparkContext.broadcast(searched)
-
-        def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                words, counts = word_hashes(batch["text"])
-                hits = list(_search(shared.value, words, counts, shingle, least))
-                docs, ids, alike, starts, sizes = zip(*hits) if hits else ([],) * 5
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(docs, pa.int64())), pa.array(ids, pa.int64()), pa.array(alike, pa.float64()), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())],
-                    names=["doc_id", "item_id", "similarity", "start", "n_words"],
-                )
-
-        found = found.unionByName(rows.mapInArrow(search, HITS))
-    return found
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    candidates = _candidates(rows, _items(benchmark, shingle), least)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hits = []
+            for k, doc in enumerate(batch["doc_id"].to_pylist()):
+                items = batch["items"][k].as_py()
+                counts, hashed = _runs(batch["text"].slice(k, 1), {i["run"] for i in items})
+                for item in items:
+                    found, start = _best_place(np.array(item["shingles"], np.int64).view(np.uint64), hashed[item["run"]][0], least)
+                    if found >= least:
+                        hits.append((doc, item["item_id"], found, start, min(item["n_words"], int(counts[0]))))
+            columns = zip(*hits) if hits else ([],) * 5
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["doc_id", "item_id", "similarity", "start", "n_words"])
+
+    size = "aggregate(items, 0L, (n, i) -> n + 3 + size(i.shingles))"
+    return rows.join(if_small(candidates, size), "text_key").select("doc_id", "text", "items").mapInArrow(compare, HITS)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, shingle: int = 5) -> DataFrame:

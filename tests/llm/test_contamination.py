@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from cinelake.llm.contamination import find_benchmark, without_benchmark
+from cinelake.llm.contamination import find_benchmark, similarity, without_benchmark
 from tests.llm.corpus import ODD, crowded, frame, words
 
 ITEMS = "item_id bigint, text string"
@@ -54,6 +55,42 @@ def test_every_place_and_short_documents_are_compared(spark):
     assert (found[199, 199].start, found[199, 199].n_words) == (0, 45)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Yes"), (2, "red green"), (3, "one two three four"), (4, "a b c d e")]
+    texts = ["oh, yes!", "yesterday red and green", "x RED green. y", "one two three five four", "so one two three four", "a b c d", "a b c d e", "yes"]
+    found = find_benchmark(frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1.0, 1, 1), (2, 2, 1.0, 1, 2), (4, 3, 1.0, 1, 4), (6, 4, 1.0, 0, 5), (7, 1, 1.0, 0, 1)]
+
+
+def test_equals_a_comparison_of_every_window(spark):
+    draw = random.Random(14)
+    pool = words(draw, 40)
+    opening = " ".join(words(draw, 8))  # many items begin alike
+    items = [(k, opening + " " + " ".join(draw.choices(pool, k=draw.randint(20, 60)))) for k in range(40)]
+    rows = []
+    for doc in range(120):
+        text = items[doc % 40][1].split()
+        for _ in range(draw.randint(0, 2)):
+            text[draw.randrange(len(text))] = draw.choice(pool)
+        rows.append((doc, " ".join(draw.choices(pool, k=draw.randint(0, 30)) + text + draw.choices(pool, k=draw.randint(0, 30)))))
+    rows += [(7, rows[8][1]), (None, items[3][1])]  # a repeated id with another text, and no id
+
+    def shingles(text):
+        text = text.split()
+        return [tuple(text[k : k + 5]) for k in range(len(text) - 4)]
+
+    want = []
+    for doc, text in rows:
+        for item, asked in items:
+            own, all_of = shingles(asked), shingles(text)
+            best = max(similarity(Counter(own), Counter(all_of[p : p + len(own)])) for p in range(max(1, len(all_of) - len(own) + 1)))
+            if best >= 0.8:
+                want.append((doc, item, round(best, 9)))
+    found = find_benchmark(frame(spark, rows), frame(spark, items, ITEMS)).collect()
+    assert sorted(((r.doc_id, r.item_id, round(r.similarity, 9)) for r in found), key=repr) == sorted(want, key=repr)
+    assert 60 < len(want) < 122
+
+
 def test_clean_documents_stay(spark, case):
     rows, items, want = case
     docs = crowded(frame(spark, rows + [(None, "no id"), (None, None)]))
