@@ -13,11 +13,11 @@ def test_periods_join_equal_days_and_split_where_a_state_returns(spark):
     rows = [
         ("1", day(2), 10, 6.0, 1.0), ("1", day(2), 9, 9.0, 9.0), ("1", day(5), 10, 6.0, 1.0), ("1", day(7), 11, 6.0, None), ("1", day(9), 10, 6.0, 1.0),
         ("2", day(3), None, None, None), ("2", day(4), None, None, None), (None, day(4), 1, 1.0, 1.0),
-    ]
+    ]
     found = rating_history(spark.createDataFrame(rows, "movie_id string, dt date, numerovotos bigint, notamedia double, popularity double"))
     assert sorted(found.collect(), key=lambda r: r[:2]) == [
         ("1", day(2), day(6), 6.0, 10, 1.0), ("1", day(7), day(8), 6.0, 11, None), ("1", day(9), None, 6.0, 10, 1.0), ("2", day(3), None, None, None, None),
-    ]
+    ]
 
 
 def test_last_period_has_the_current_figures(spark, tables_mid):

@@ -60,7 +60,7 @@ def test_rating_factors_of_films(spark, tables_mid):
         [("1", 1_000_000, 7.0, "2001-05-01"), ("2", 3_000_000, 8.0, "1999-01-01"), ("3", 2_000_000, 5.0, "2010-01-01"), ("4", 5_000_000, 6.5, "2004-01-01"),
          ("5", 4_000_000, 6.0, "2008-02-02"), ("6", 0, 1.0, "2001-01-01"), ("7", 9, None, "2001-01-01"), ("8", 9, 1.0, "2001")],
         "movie_id string, budget bigint, notamedia double, release_date string",
-    )
+    )
     credits = spark.createDataFrame([("1", "Mulher"), ("1", "Mulher"), ("1", "Homem"), ("3", "Homem"), ("4", "Mulher"), ("9", "Mulher")], "movie_id string, diretor_genero string")
     factors = np.array([(1, 1, 1, 1), (1, 3, -1, 0), (1, 2, 10, 0), (1, 5, 4, 1), (1, 4, 8, 0)], float)
     direct = np.linalg.lstsq(factors, np.array([7, 8, 5, 6.5, 6]), rcond=None)[0]
