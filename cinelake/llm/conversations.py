@@ -20,7 +20,7 @@ def _turns(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", role.alias("role"), text.alias("text"),
         F.xxhash64(role, text).alias("h1"), F.xxhash64(F.lit("second"), text, role).alias("h2"),
-    )
+    )
 
 
 def prefix_hashes(logs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def prefix_hashes(logs: DataFrame) -> DataFrame:
         "conv_id", "pos", F.col("next").isNull().alias("last"),
         F.bit_xor(F.xxhash64("pos", "h1", "h2")).over(rolling).alias("p1"),
         F.bit_xor(F.xxhash64("h2", "pos", "h1")).over(rolling).alias("p2"),
-    )
+    )
 
 
 def maximal_conversations(logs: DataFrame) -> DataFrame:

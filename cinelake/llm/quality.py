@@ -29,7 +29,7 @@ RANGE, BINS = (-1.0, 2.0), 3000
 #: Byte classes whose shares are statistics: capitals, small letters, digits, sentence marks, other signs, line feeds, other bytes.
 CLASSES = [
     [range(65, 91)], [range(97, 123)], [range(48, 58)], [b".,;:?'"], [b"!\"#$%&()*+-/<=>@[\\]^_`{|}~"], [b"\n"], [range(128, 256)],
-]
+]
 
 
 def fold(doc_id: Column) -> Column:

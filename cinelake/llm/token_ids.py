@@ -185,7 +185,7 @@ def encode_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> Data
 BLOCK_ARROW = pa.schema([
     ("part", pa.int32()), ("block", pa.int32()), ("bits", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("ids", pa.binary()),
-])
+])
 INDEX_ARROW = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
 
