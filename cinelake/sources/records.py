@@ -82,13 +82,13 @@ def _records(splits: dict[tuple[str, int], tuple[bool, int]]):
     return records
 
 
-def read_delimited_quoted(spark: SparkSession, path: str, sep: str = "|", null_text: str = "\\N") -> DataFrame:
-    """Delimited text with a header, all columns as text, whose quoted fields may hold separators, quotes and line breaks.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records (text) of delimited files with a header, without it; quoted fields may hold line breaks.
 
-    Quotes inside a quoted field are doubled; ``null_text`` and empty fields read
-    as NULL. Unlike Spark's own multi-line mode, large files are split between
-    tasks: a line begins a record where an even number of quotes comes before it
-    in its file. The driver holds one number for each split.
+    Quotes inside a quoted field are doubled. Unlike in Spark's own multi-line
+    mode, large files are split between tasks: a line begins a record where an
+    even number of quotes comes before it in its file. The driver holds one
+    number for each split.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     quotes = lines.mapInArrow(_quotes, "file string, block bigint, quotes bigint, odd boolean").groupBy("file", "block").agg(F.sum("quotes").alias("quotes"), F.max("odd").alias("odd"))
@@ -96,15 +96,36 @@ def read_delimited_quoted(spark: SparkSession, path: str, sep: str = "|", null_t
     inside = quotes.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier) % 2 == 1, F.lit(False)))
     begun = inside.withColumn("begun", F.when(~F.col("inside") | F.col("odd"), F.col("block")))
     owners = begun.withColumn("owner", F.when(F.col("inside"), F.last("begun", ignorenulls=True).over(earlier)).otherwise(F.col("block")))
-    splits = {(r.file, r.block): (r.inside, r.owner) for r in owners.select("file", "block", "inside", "owner").collect()}
+    found_splits = owners.select("file", "block", "inside", "owner", (F.col("inside") != (F.col("quotes") % 2 == 1)).alias("open")).collect()
+    splits = {(r.file, r.block): (r.inside, r.owner) for r in found_splits}
 
     found = lines.mapInArrow(_records(splits), PIECES)
-    shared = found.where("not whole").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("pieces"))
-    records = found.where("whole").select("text").union(shared.select(F.array_join("pieces.text", "\n")))
+    records = found.where("whole").select("text")
+    if any(r.open for r in found_splits):  # a record goes on where its split ends
+        shared = found.where("not whole").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("pieces"))
+        records = records.union(shared.select(F.array_join("pieces.text", "\n")))
+    return records.where("text <> ''").select(F.regexp_replace("text", "\r$", "").alias("text"))
+
+
+def split_fields(records: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+    """The fields of each record of :func:`read_records`; empty text reads as NULL."""
+    fields = ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(schema))
+    # As a generator's output each record is parsed once; a plain struct would be parsed anew for every use of a field.
+    parsed = records.select(F.inline(F.array(F.from_csv("text", fields, {"quote": '"', "escape": '"', "multiLine": "true", **options}))))
+    return parsed.select(
+        *[(F.nullif(F.col(f"c{i}"), F.lit("")) if f.dataType == StringType() else F.col(f"c{i}")).alias(f.name) for i, f in enumerate(schema)]
+    )
+
+
+def read_delimited_quoted(spark: SparkSession, path: str, sep: str = "|", null_text: str = "\\N") -> DataFrame:
+    """Delimited text with a header, all columns as text, whose quoted fields may hold separators, quotes and line breaks.
+
+    ``null_text`` and empty fields read as NULL. Large files are split between
+    tasks, see :func:`read_records`.
+    """
     schema = StructType([StructField(c, StringType()) for c in read_header(spark, path).split(sep)])
-    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "nullValue": null_text, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    fields = records.where("text <> ''").select(F.from_csv(F.regexp_replace("text", "\r$", ""), schema.simpleString()[7:-1].replace(":", " "), options).alias("r"))
-    return fields.select(*[F.nullif(F.col(f"r.{c}"), F.lit("")).alias(c) for c in schema.fieldNames()])
+    options = {"sep": sep, "nullValue": null_text, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return split_fields(read_records(spark, path), schema, options)
 
 
 def read_json_any_layout(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

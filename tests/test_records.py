@@ -27,6 +27,14 @@ def test_quoted_fields_survive_small_splits(spark, tmp_path):
         spark.conf.set(k, v)
 
 
+def test_each_record_is_parsed_once(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("id|one|two\nr1|a|b\nr2||\n")
+    used = read_delimited_quoted(spark, str(tmp_path)).dropna(how="all", subset=["one", "two"]).where("one <> two")
+    assert [tuple(r) for r in used.collect()] == [("r1", "a", "b")]
+    used.explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 def test_json_layouts_read_alike(spark, tmp_path):
     records = [{"id": f"r{k}", "tags": [{"name": "["}, {"name": "é\n"}]} for k in range(6)]
     for day, text in (("2026-01-02", json.dumps(records[:3], indent=2)), ("2026-01-03", "\n".join(map(json.dumps, records[3:])))):
