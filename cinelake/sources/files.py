@@ -65,23 +65,12 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None
 
     Quotes are doubled inside fields and quoted fields may span lines. Empty
     text reads as NULL; tokens such as ``NA`` or ``null`` stay text and
-    space-only text is kept.
+    space-only text is kept. Large files are split between tasks.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-    )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.select(
-        *[
-            F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
+    from cinelake.sources.records import infer_schema, read_records, split_fields
+
+    records = read_records(spark, path)
+    return split_fields(records, schema or infer_schema(records, read_header(spark, path), {}), {})
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:

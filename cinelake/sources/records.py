@@ -117,6 +117,16 @@ def split_fields(records: DataFrame, schema: StructType, options: dict[str, str]
     )
 
 
+def infer_schema(records: DataFrame, header: str, options: dict[str, str]) -> StructType:
+    """The names that ``header`` gives and the types that Spark infers over all ``records``."""
+    spark, options = records.sparkSession, {"quote": '"', "escape": '"', "multiLine": "true", **options}
+    names = spark.read.options(header=True, **options).csv(spark.sparkContext.parallelize([header], 1)).columns
+    # The first record sets the number of columns; one of empty fields leaves their types open.
+    empty = spark.sparkContext.parallelize(["," * (len(names) - 1)], 1)
+    types = spark.read.options(inferSchema=True, **options).csv(empty.union(records.rdd.map(lambda r: r.text))).schema
+    return StructType([StructField(name, f.dataType) for name, f in zip(names, types or [StructField("", StringType())])])
+
+
 def read_delimited_quoted(spark: SparkSession, path: str, sep: str = "|", null_text: str = "\\N") -> DataFrame:
     """Delimited text with a header, all columns as text, whose quoted fields may hold separators, quotes and line breaks.
 

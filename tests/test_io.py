@@ -3,6 +3,7 @@ quotes and line breaks, reruns and survival of other days' partitions."""
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -54,6 +55,23 @@ def test_inferred_csv_keeps_quotes_newlines_and_tokens(spark, scratch_dir):
     assert rows["s3"]["title"] is None and rows["s3"]["note"] == " "
 
 
+def test_a_large_inferred_csv_is_split_between_tasks(spark, tmp_path):
+    rows = [[f"s{k}", f'say "{k}",\nagain', k if k < 290 else 3_000_000_000, "", k / 4] for k in range(300)]
+    with open(tmp_path / "titles.csv", "w", newline="", encoding="utf-8") as fh:
+        csv.writer(fh, lineterminator="\n").writerows([["show_id", "the title", "n", "none", "x"], *rows])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_csv_inferred(spark, str(tmp_path / "titles.csv"))
+        assert df.dtypes == [("show_id", "string"), ("the title", "string"), ("n", "bigint"), ("none", "string"), ("x", "double")]
+        assert sorted(map(tuple, df.collect())) == sorted((a, b, c, None, e) for a, b, c, _, e in rows)
+        assert df.select(F.spark_partition_id()).distinct().count() > 5
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_dated_partitions_replace_only_their_day(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     a = spark.createDataFrame([(1,), (2,)], "v int")
