@@ -143,7 +143,9 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     space = np.flatnonzero((data == 32) | (data == 10))
     before, second = data[np.maximum(space - 1, 0)], data[np.maximum(space - 2, 0)]
     visible = (before > 32) & (before < 127) | (before >= 0x80) & (second >= 0xC3) & (second < 0xE0)
-    at = np.union1d(space[visible], offsets)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[space[visible]] = cut[offsets] = True
+    at = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data))])
     return data, np.searchsorted(at, offsets), pieces
 
